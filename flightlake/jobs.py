@@ -10,9 +10,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
 from flightlake import tables as T
+from flightlake.functions import airport_fields, response_ok, response_reason
 from flightlake.operators import counts, dimensions, flights as fl
-from flightlake.plans import reports
+from flightlake.operators.lookup import RecordedFetcher, latest_answers
+from flightlake.plans import curation, discovery, events, reports
+from flightlake.session import scratch_dir
+from flightlake.sources import lake
+from flightlake.sources.flight_json import validate_documents
+from flightlake.sources.registry_text import header_names
+
+# At most this many lookup calls per second across the whole job.
+LOOKUP_MAX_RATE = 10.0
 
 
 def _flights(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -214,3 +225,161 @@ def new_airport_codes(spark, tables_dir):
 def airport_enrichment_coverage(spark, tables_dir):
     """Per month, the share of flown movements the directory can name."""
     return dimensions.enrichment_coverage(_flown(spark, tables_dir), _directory(spark, tables_dir))
+
+
+# Scans and partitions -----------------------------------------------------------------------
+
+def read_flight_history(spark, tables_dir):
+    """Every flight row of every monthly partition."""
+    return _flights(spark, tables_dir)
+
+
+def _newest_month(spark, tables_dir) -> int:
+    return lake.latest_period(_flights(spark, tables_dir), "yearmonth")
+
+
+def scan_flight_month(spark, tables_dir, yearmonth: int | None = None):
+    """Rows filed under one month (the newest when not given); fails when it has none."""
+    month = yearmonth if yearmonth is not None else _newest_month(spark, tables_dir)
+    return lake.scan_partition(_flights(spark, tables_dir), "yearmonth", month)
+
+
+def scan_latest_flight_month(spark, tables_dir):
+    """All rows of the newest month by month key."""
+    return lake.scan_latest_partition(_flights(spark, tables_dir), "yearmonth")
+
+
+def preview_flight_month(spark, tables_dir, yearmonth: int | None = None):
+    """First five rows of a month (the newest when not given) under an explicit order."""
+    month = yearmonth if yearmonth is not None else _newest_month(spark, tables_dir)
+    rows = _flights(spark, tables_dir).where(F.col("yearmonth") == month)
+    return fl.preview(rows, 5).select("position", "airline_icao", "flight_number", "origin_icao",
+                                      "dest_icao", "scheduled_departure", "status",
+                                      "source_file", "arrived_at")
+
+
+def load_summary(spark, tables_dir):
+    """Rows, files and column layout of each monthly partition."""
+    return fl.load_summary(_flights(spark, tables_dir))
+
+
+def validate_flight_records(spark, tables_dir, out_dir: str | None = None):
+    """Quarantine rule-breaking flights to their own table, pass the rest onward.
+
+    Returns the quarantine table as written.
+    """
+    out = out_dir or scratch_dir(spark, "validated-flights")
+    flights = _flights(spark, tables_dir)
+    fl.broken_rules(flights).write.mode("overwrite").parquet(f"{out}/quarantine")
+    fl.passing_records(flights).write.mode("overwrite").partitionBy("yearmonth").parquet(
+        f"{out}/passing")
+    return spark.read.parquet(f"{out}/quarantine")
+
+
+def rewrite_flight_months(spark, tables_dir, months: list[int] | None = None,
+                          out_dir: str | None = None):
+    """Write the flights by month, then rewrite chosen months (first and newest by default)."""
+    flights = _flights(spark, tables_dir)
+    if months is None:
+        bounds = flights.agg(F.min("yearmonth"), F.max("yearmonth")).first()
+        months = sorted({bounds[0], bounds[1]})
+    return curation.rewrite_months(flights, out_dir or scratch_dir(spark, "flights"), months)
+
+
+# Registry files, exports and events --------------------------------------------------------
+
+def snake_case_registry_headers(spark, tables_dir):
+    """Each raw registry file's header names, snake-cased."""
+    return header_names(T.read_table(spark, tables_dir, T.REGISTRY_FILES))
+
+
+def export_registry_csv(spark, tables_dir, out_dir: str | None = None):
+    """The cleaned registry written as ';' text per day (newest day written twice), read back."""
+    clean = dimensions.clean_registry(_registry(spark, tables_dir))
+    newest = lake.latest_period(clean, "yearmonthday")
+    return curation.export_registry_csv(clean, out_dir or scratch_dir(spark, "registry-csv"),
+                                        rewrite_day=newest)
+
+
+def validate_flight_documents(spark, tables_dir):
+    """Validity, orientation and record count of every raw flight file."""
+    return validate_documents(T.read_table(spark, tables_dir, T.FLIGHT_DOCUMENTS))
+
+
+def run_period_keys(spark, tables_dir):
+    """Run date and period keys of every distinct job event."""
+    return events.run_period_keys(T.read_table(spark, tables_dir, T.TRIGGER_EVENTS))
+
+
+# Lookups ------------------------------------------------------------------------------------
+
+def _responses(spark, tables_dir):
+    return T.read_table(spark, tables_dir, T.LOOKUP_RESPONSES)
+
+
+def classify_lookup_responses(spark, tables_dir):
+    """Good and failed archived answers, with the reason of each failure."""
+    return _responses(spark, tables_dir).select(
+        "request_id", "icao", response_ok("body").alias("ok"), response_reason("body").alias("reason"))
+
+
+def extract_airport_fields(spark, tables_dir):
+    """Airport attributes of every good archived answer, code from the request."""
+    good = _responses(spark, tables_dir).where(response_ok("body"))
+    fields = airport_fields("body")
+    return good.select("request_id", "icao",
+                       *[fields[c].alias(c) for c in ("iata", "name", "county", "state")])
+
+
+def archive_lookup_responses(spark, tables_dir, out_dir: str | None = None):
+    """Good archived answers kept as JSON lines by local day of the call."""
+    return discovery.archive_lookup_responses(_responses(spark, tables_dir),
+                                              out_dir or scratch_dir(spark, "raw-responses"))
+
+
+def lookup_airport_codes(spark, tables_dir, fetch=None, max_rate: float = LOOKUP_MAX_RATE):
+    """Look up every unknown code of all flights once; returns every answer.
+
+    Without ``fetch`` the service is replayed from the archived answers (the
+    latest answer per code).
+    """
+    codes = discovery.unknown_codes(_flights(spark, tables_dir), _directory(spark, tables_dir))
+    if fetch is None:
+        fetch = RecordedFetcher()
+        codes = codes.join(latest_answers(_responses(spark, tables_dir)), "icao", "left")
+    answers = discovery.lookup_unknown_codes(codes, fetch, max_rate)
+    return answers.select("icao", "http_status", "body", "ok")
+
+
+def _latest_event_time(spark, tables_dir, kind: str) -> str:
+    ev = T.read_table(spark, tables_dir, T.TRIGGER_EVENTS).where(F.col("kind") == kind)
+    return ev.orderBy(F.col("event_time").desc()).select("event_time").first()[0]
+
+
+def enrich_new_airports(spark, tables_dir, run_time: str | None = None, fetch=None,
+                        lake_dir: str | None = None, max_rate: float = LOOKUP_MAX_RATE):
+    """Look up the newest month's unknown codes and merge good answers into the run day.
+
+    The run time defaults to the latest daily job event; without ``fetch`` the
+    service is replayed from the archived answers.
+    """
+    run_time = run_time or _latest_event_time(spark, tables_dir, "schedule-daily")
+    prepare = None
+    if fetch is None:
+        fetch = RecordedFetcher()
+        answers = latest_answers(_responses(spark, tables_dir))
+
+        def prepare(codes):
+            return codes.join(answers, "icao", "left")
+    result = discovery.enrich_new_airports(
+        _flights(spark, tables_dir), _directory(spark, tables_dir), fetch, run_time,
+        lake_dir or scratch_dir(spark, "lake"), max_rate, prepare=prepare)
+    return result.airports
+
+
+def rebuild_airport_codes(spark, tables_dir, run_time: str | None = None,
+                          out_dir: str | None = None):
+    """Snapshot every code of every flight under the run day (latest daily event by default)."""
+    run_time = run_time or _latest_event_time(spark, tables_dir, "schedule-daily")
+    return discovery.rebuild_airport_codes(_flights(spark, tables_dir), run_time,
+                                           out_dir or scratch_dir(spark, "airport-codes"))
