@@ -47,16 +47,29 @@ def airport_airline_movements(flown: DataFrame, keys=()) -> DataFrame:
     is NULL when the pair has none or either key is NULL; the total is NULL
     with it. ``keys`` are extra grouping columns, such as the month.
     """
+    return pairs_from_counts(movement_counts(flown, keys), keys)
+
+
+def movement_counts(flown: DataFrame, keys=()) -> DataFrame:
+    """Per (airport, airline): departure rows, departures counted, arrival rows.
+
+    The aggregate behind ``airport_airline_movements``; also usable on a stream.
+    """
     keys = list(keys)
     ends = F.array(
         F.struct(F.col("origin_icao").alias("airport_icao"), F.lit(True).alias("is_dep")),
         F.struct(F.col("dest_icao").alias("airport_icao"), F.lit(False).alias("is_dep")),
     )
     stacked = flown.select(*keys, "airline_icao", F.inline(ends))
-    grouped = (stacked.groupBy(*keys, "airport_icao", "airline_icao")
-               .agg(F.count(F.when(F.col("is_dep"), 1)).alias("_dep_rows"),
-                    F.count(F.when(F.col("is_dep"), F.col("airline_icao"))).alias("departures"),
-                    F.count(F.when(~F.col("is_dep"), 1)).alias("_arr_rows")))
+    return (stacked.groupBy(*keys, "airport_icao", "airline_icao")
+            .agg(F.count(F.when(F.col("is_dep"), 1)).alias("_dep_rows"),
+                 F.count(F.when(F.col("is_dep"), F.col("airline_icao"))).alias("departures"),
+                 F.count(F.when(~F.col("is_dep"), 1)).alias("_arr_rows")))
+
+
+def pairs_from_counts(grouped: DataFrame, keys=()) -> DataFrame:
+    """Departure-driven pairs from ``movement_counts``: arrivals and total, or NULL."""
+    keys = list(keys)
     matched = (F.col("airport_icao").isNotNull() & F.col("airline_icao").isNotNull()
                & (F.col("_arr_rows") > 0))
     arrivals = F.when(matched, F.col("_arr_rows"))

@@ -61,7 +61,13 @@ def leading_airline_per_airport(flights: DataFrame, registry: DataFrame,
     """
     keys = list(keys)
     flown = filter_flown(flights).select(*keys, "airline_icao", "origin_icao", "dest_icao")
-    pairs = airport_airline_movements(flown, keys)
+    return leading_from_pairs(airport_airline_movements(flown, keys), registry, directory, keys)
+
+
+def leading_from_pairs(pairs: DataFrame, registry: DataFrame, directory: DataFrame,
+                       keys=()) -> DataFrame:
+    """The leading-airline report from departure-driven (airport, airline) pairs."""
+    keys = list(keys)
     best = keep_top(pairs, [*keys, "airport_icao"], "total_movements")
     named = attach_airport(best, airport_names(directory), "airport_icao", "airport",
                            with_state=False)

@@ -79,9 +79,7 @@ def read_whole_files(spark: SparkSession, root: str, key: str) -> DataFrame:
     Whole-file documents cannot be split, so the parallelism of everything
     downstream is the number of files.
     """
-    raw = (spark.read.option("wholetext", "true")
-           .option("recursiveFileLookup", "false")
-           .text(root))
+    raw = spark.read.text(root, wholetext=True)
     return raw.select(relative_name(F.col("_metadata.file_path")).alias("file_name"),
                       F.col(key).cast("int").alias(key), F.col("value").alias("content"))
 

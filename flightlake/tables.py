@@ -33,3 +33,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def flight_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The curated flight table, in the lake's column order."""
     return read_table(spark, tables_dir, FLIGHT_RECORDS).select(*FLIGHT_COLUMNS)
+
+
+# Schema of flight record files landing in a stream folder (streams need it up front).
+FLIGHT_SCHEMA = ("airline_icao string, flight_number string, authorization_code string, "
+                 "line_type string, origin_icao string, dest_icao string, "
+                 "scheduled_departure timestamp, actual_departure timestamp, "
+                 "scheduled_arrival timestamp, actual_arrival timestamp, status string, "
+                 "justification_code string, yearmonth int, source_file string, "
+                 "arrived_at timestamp")
+
+TRIGGER_EVENT_SCHEMA = "event_id bigint, event_time string, kind string, object_key string"
