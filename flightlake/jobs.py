@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from flightlake import tables as T
 from flightlake.functions import airport_fields, response_ok, response_reason
-from flightlake.operators import counts, dimensions, flights as fl
+from flightlake.operators import counts, dimensions, flights as fl, graph, model, sketches
 from flightlake.operators.lookup import RecordedFetcher, latest_answers
 from flightlake.plans import curation, discovery, events, reports
 from flightlake.session import scratch_dir
-from flightlake.sources import lake
+from flightlake.sources import catalog, lake
 from flightlake.sources.flight_json import validate_documents
 from flightlake.sources.registry_text import header_names
 
@@ -383,3 +383,90 @@ def rebuild_airport_codes(spark, tables_dir, run_time: str | None = None,
     run_time = run_time or _latest_event_time(spark, tables_dir, "schedule-daily")
     return discovery.rebuild_airport_codes(_flights(spark, tables_dir), run_time,
                                            out_dir or scratch_dir(spark, "airport-codes"))
+
+
+# Networks, estimates and risk ----------------------------------------------------------------
+
+def airport_components(spark, tables_dir):
+    """Connected networks of flown routes, direction ignored."""
+    return graph.connected_components(graph.flown_edges(_flown(spark, tables_dir)))
+
+
+def hops_from_hub(spark, tables_dir, hub: str | None = None):
+    """Fewest flown legs from a hub (the airport with most flown departures by default)."""
+    edges_src = _flown(spark, tables_dir)
+    if hub is None:
+        hub = (counts.airport_movements(edges_src).orderBy(F.desc("departures"), "icao")
+               .select("icao").first()[0])
+    return graph.hops_from(graph.flown_edges(edges_src), hub)
+
+
+def approx_distinct_routes_per_airline(spark, tables_dir):
+    """Estimated distinct directed routes flown per airline."""
+    return sketches.approx_routes_per_airline(_flights(spark, tables_dir))
+
+
+def approx_distinct_airport_codes_per_month(spark, tables_dir):
+    """Estimated distinct airport codes per month."""
+    return sketches.approx_codes_per_month(_flights(spark, tables_dir))
+
+
+def approx_top_routes(spark, tables_dir):
+    """Directed pairs with at least 1% of flown flights, found in bounded memory."""
+    return sketches.heavy_routes(_flights(spark, tables_dir), support=0.01)
+
+
+def cancellation_risk_model(spark, tables_dir):
+    """Risk scores of the last three months' flights from a model of the earlier ones."""
+    return model.cancellation_risk(_flights(spark, tables_dir))
+
+
+# Per-month reports and the catalog -----------------------------------------------------------
+
+def _write_by_month(df, out_dir):
+    lake.write_partitions(df, out_dir, "yearmonth")
+    return df.sparkSession.read.parquet(out_dir).select(*df.columns)
+
+
+def top_route_per_airline_per_month(spark, tables_dir, out_dir: str | None = None):
+    """The top-route report per month, written one partition per month."""
+    df = reports.top_route_per_airline(_flights(spark, tables_dir), _registry(spark, tables_dir),
+                                       _directory(spark, tables_dir), keys=["yearmonth"])
+    return _write_by_month(df, out_dir or scratch_dir(spark, "top-route-by-month"))
+
+
+def leading_airline_per_airport_per_month(spark, tables_dir, out_dir: str | None = None):
+    """The leading-airline report per month, written one partition per month."""
+    df = reports.leading_airline_per_airport(_flights(spark, tables_dir),
+                                             _registry(spark, tables_dir),
+                                             _directory(spark, tables_dir), keys=["yearmonth"])
+    return _write_by_month(df, out_dir or scratch_dir(spark, "leading-airline-by-month"))
+
+
+def register_lake_tables(spark, tables_dir, lake_dir: str | None = None):
+    """Curate the tables into a lake folder, declare them, recover partitions, publish views.
+
+    Returns one row per registered table or view with its row count.
+    """
+    root = lake_dir or scratch_dir(spark, "catalog")
+    flights_dir, airlines_dir, airports_dir = (f"{root}/CURATED/vra", f"{root}/CURATED/air_cia",
+                                               f"{root}/CURATED/airports")
+    lake.write_partitions(_flights(spark, tables_dir).select(
+        *[c for c in T.FLIGHT_COLUMNS if c != "yearmonth"], "yearmonth"), flights_dir, "yearmonth")
+    lake.write_partitions(dimensions.clean_registry(_registry(spark, tables_dir)), airlines_dir,
+                          "yearmonthday", fmt="csv", **curation.CSV_OPTIONS)
+    lake.write_partitions(_directory(spark, tables_dir), airports_dir, "yearmonthday", fmt="csv",
+                          **curation.CSV_OPTIONS)
+    csv_opts = {k: v for k, v in curation.CSV_OPTIONS.items() if k != "encoding"}
+    catalog.register_external_table(spark, "curated_flights", catalog.CURATED_FLIGHTS_DDL,
+                                    flights_dir, "yearmonth", replace=True)
+    catalog.register_external_table(spark, "curated_airlines", catalog.CURATED_AIRLINES_DDL,
+                                    airlines_dir, "yearmonthday", "csv", csv_opts, replace=True)
+    catalog.register_external_table(spark, "curated_airports", catalog.CURATED_AIRPORTS_DDL,
+                                    airports_dir, "yearmonthday", "csv", csv_opts, replace=True)
+    catalog.publish_report_views(spark, "curated_flights", "curated_airlines", "curated_airports")
+    names = ["curated_flights", "curated_airlines", "curated_airports",
+             "top_route_per_airline", "leading_airline_per_airport"]
+    rows = [(n, "view" if n.startswith(("top_", "leading_")) else "table",
+             spark.table(n).count()) for n in names]
+    return spark.createDataFrame(rows, "name string, kind string, row_count long")

@@ -37,8 +37,14 @@ def clean_registry(registry: DataFrame) -> DataFrame:
 
 
 def airline_names(registry: DataFrame) -> DataFrame:
-    """Distinct (icao, legal_name) over every snapshot; a NULL name is a value."""
-    return (clean_registry(registry).where(F.col("icao").isNotNull())
+    """Distinct (icao, legal_name) over every snapshot; a NULL name is a value.
+
+    Takes raw registry rows (with ``icao_iata``) or curated rows (with ``icao``).
+    """
+    if "icao_iata" in registry.columns:
+        registry = drop_header_rows(registry).select(
+            split_once("icao_iata")[0].alias("icao"), "legal_name")
+    return (registry.where(F.col("icao").isNotNull())
             .select("icao", "legal_name").distinct())
 
 
@@ -72,8 +78,7 @@ def airline_names_for_flights(flights: DataFrame, registry: DataFrame) -> DataFr
 
 def registry_codes(registry: DataFrame) -> DataFrame:
     """Distinct ICAO codes listed in any snapshot."""
-    return (clean_registry(registry).where(F.col("icao").isNotNull())
-            .select("icao").distinct())
+    return airline_names(registry).select("icao").distinct()
 
 
 def unknown_airlines(flights: DataFrame, registry: DataFrame) -> DataFrame:

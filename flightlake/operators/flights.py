@@ -260,3 +260,36 @@ LOAD_SUMMARY_SQL = """
 SELECT yearmonth, count(*) AS row_count, count(DISTINCT source_file) AS files
 FROM flight_records GROUP BY yearmonth
 """
+
+# The same counts kept current by the stream jobs, stated over the whole table.
+STREAM_AIRPORT_CODES_SQL = """
+WITH ends AS (SELECT origin_icao AS icao, arrived_at FROM flight_records
+              UNION ALL SELECT dest_icao, arrived_at FROM flight_records)
+SELECT icao, min(arrived_at) AS first_arrival FROM ends
+WHERE icao NOT IN ('', 'NaN', 'None') GROUP BY icao
+"""
+
+STREAM_MONTHLY_FLIGHT_VOLUME_SQL = """
+SELECT yearmonth, status, count(*) AS records, max(arrived_at) AS last_arrival
+FROM flight_records GROUP BY ALL
+"""
+
+READ_FLIGHT_HISTORY_SQL = f"SELECT {_FLIGHT_SELECT} FROM flight_records"
+
+SCAN_LATEST_FLIGHT_MONTH_SQL = f"""
+SELECT {_FLIGHT_SELECT} FROM flight_records
+WHERE yearmonth = (SELECT max(yearmonth) FROM flight_records)
+"""
+
+PREVIEW_FLIGHT_MONTH_SQL = f"""
+SELECT row_number() OVER (ORDER BY scheduled_departure NULLS FIRST, airline_icao NULLS FIRST,
+         flight_number NULLS FIRST, origin_icao NULLS FIRST, dest_icao NULLS FIRST,
+         arrived_at NULLS FIRST, source_file NULLS FIRST, authorization_code NULLS FIRST,
+         line_type NULLS FIRST, actual_departure NULLS FIRST, scheduled_arrival NULLS FIRST,
+         actual_arrival NULLS FIRST, status NULLS FIRST, justification_code NULLS FIRST,
+         yearmonth NULLS FIRST) AS position,
+       airline_icao, flight_number, origin_icao, dest_icao, scheduled_departure, status,
+       source_file, arrived_at
+FROM flight_records WHERE yearmonth = (SELECT max(yearmonth) FROM flight_records)
+ORDER BY position LIMIT 5
+"""
