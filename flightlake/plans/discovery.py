@@ -79,10 +79,17 @@ def archive_rows(df: DataFrame, day_col) -> DataFrame:
             .select("request_id", "icao", "body", day_col.alias("yearmonthday")))
 
 
-def archive_responses(df: DataFrame, out_dir: str) -> None:
-    """Write answers as JSON lines (one object per line) partitioned by day."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("yearmonthday").json(out_dir))
+def archive_responses(df: DataFrame, out_dir: str, append: bool = False) -> None:
+    """Write answers as JSON lines (one object per line) partitioned by day.
+
+    ``append`` adds to the days already archived (each enrichment run adds
+    its answers); otherwise the days present in ``df`` are replaced.
+    """
+    writer = df.write.partitionBy("yearmonthday")
+    if append:
+        writer.mode("append").json(out_dir)
+    else:
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").json(out_dir)
 
 
 def archive_lookup_responses(responses: DataFrame, out_dir: str) -> DataFrame:
@@ -134,7 +141,7 @@ def enrich_new_airports(flights: DataFrame, directory: DataFrame, fetch, run_tim
     looked_up = answers.count()
     if not new_rows.isEmpty():
         raw = answers.where(F.col("ok")).select("icao", "body", F.lit(run_day).alias("yearmonthday"))
-        archive_responses(raw, f"{lake_dir}/raw_responses")
+        archive_responses(raw, f"{lake_dir}/raw_responses", append=True)
         merged = new_rows
         if existing is not None:
             same_day = existing.where(F.col("yearmonthday") == run_day).select(*DIRECTORY_COLUMNS)
