@@ -43,5 +43,13 @@ def rank_within(df: DataFrame, groups: Sequence[str], measure: str,
 
 
 def keep_top(df: DataFrame, groups: Sequence[str], measure: str, k: int = 1) -> DataFrame:
-    """Rows ranked at most ``k`` within their group, ties at the cut included."""
-    return rank_within(df, groups, measure, "_rk_rank").where(F.col("_rk_rank") <= k).drop("_rk_rank")
+    """Rows ranked at most ``k`` within their group, ties at the cut included.
+
+    Written as ``rank() <= k`` over a window, which Spark plans with a partial
+    WindowGroupLimit before the shuffle: every task forwards only its own top
+    rows of each group, so a huge group reaches the final task already cut
+    down to its ties, and the input is read once.
+    """
+    order = F.col(measure).desc_nulls_last()
+    w = (Window.partitionBy(*groups).orderBy(order) if groups else Window.orderBy(order))
+    return df.withColumn("_rk_rank", F.rank().over(w)).where(F.col("_rk_rank") <= k).drop("_rk_rank")
