@@ -82,13 +82,17 @@ def registry_codes(registry: DataFrame) -> DataFrame:
 
 
 def unknown_airlines(flights: DataFrame, registry: DataFrame) -> DataFrame:
-    """Airline codes that fly but are in no snapshot, with their flights and flown flights."""
+    """Airline codes that fly but are in no snapshot, with their flights and flown flights.
+
+    Flights are counted per code first (map-side partial aggregate), so the
+    anti-join only sees one row per code.
+    """
+    per_code = (flights.where(F.col("airline_icao").isNotNull() & (F.col("airline_icao") != ""))
+                .groupBy("airline_icao")
+                .agg(F.count(F.lit(1)).alias("flights"),
+                     F.count(F.when(F.col("status") == "REALIZADO", 1)).alias("flown")))
     known = registry_codes(registry)
-    return (flights.where(F.col("airline_icao").isNotNull() & (F.col("airline_icao") != ""))
-            .join(known, F.col("airline_icao") == F.col("icao"), "left_anti")
-            .groupBy("airline_icao")
-            .agg(F.count(F.lit(1)).alias("flights"),
-                 F.count(F.when(F.col("status") == "REALIZADO", 1)).alias("flown")))
+    return per_code.join(known, F.col("airline_icao") == F.col("icao"), "left_anti")
 
 
 def route_endpoints(flown: DataFrame, directory: DataFrame) -> DataFrame:
@@ -109,29 +113,35 @@ def new_airport_codes(flights: DataFrame, directory: DataFrame) -> DataFrame:
     """Present codes used by flights but absent from the directory.
 
     ``flights`` counts rows using the code, a row using it at both ends once;
-    ``first_yearmonth`` is the earliest month using it.
+    ``first_yearmonth`` is the earliest month using it. Codes are aggregated
+    before the anti-join, which then only sees one row per code.
     """
     codes = F.array_distinct(F.array("origin_icao", "dest_icao"))
     used = (flights.select("yearmonth", F.explode(codes).alias("icao"))
-            .where(present_code("icao")))
-    return (used.join(directory_codes(directory), "icao", "left_anti")
+            .where(present_code("icao"))
             .groupBy("icao")
             .agg(F.min("yearmonth").alias("first_yearmonth"),
                  F.count(F.lit(1)).alias("flights")))
+    return used.join(directory_codes(directory), "icao", "left_anti")
 
 
 def enrichment_coverage(flown: DataFrame, directory: DataFrame) -> DataFrame:
-    """Per month: flown movements, those the directory can name, unnamed codes."""
-    ends = (flown.select("yearmonth", F.explode(F.array("origin_icao", "dest_icao")).alias("icao"))
-            .withColumn("_counted", present_code("icao")))
+    """Per month: flown movements, those the directory can name, unnamed codes.
+
+    Movements are first counted per (month, code), so the directory join sees
+    one row per code and month rather than one per flight.
+    """
+    ends = flown.select("yearmonth", F.explode(F.array("origin_icao", "dest_icao")).alias("icao"))
+    per_code = (ends.groupBy("yearmonth", "icao").agg(F.count(F.lit(1)).alias("_n"))
+                .withColumn("_counted", present_code("icao")))
     known = directory_codes(directory).withColumn("_known", F.lit(True))
-    tagged = ends.join(known, "icao", "left")
+    tagged = per_code.join(known, "icao", "left")
     is_known = F.col("_counted") & F.col("_known").isNotNull()
     out = (tagged.groupBy("yearmonth")
-           .agg(F.count(F.when(F.col("_counted"), 1)).alias("movements"),
-                F.count(F.when(is_known, 1)).alias("known"),
-                F.count_distinct(F.when(F.col("_counted") & F.col("_known").isNull(),
-                                        F.col("icao"))).alias("unknown_codes")))
+           .agg(F.sum(F.when(F.col("_counted"), F.col("_n")).otherwise(0)).alias("movements"),
+                F.sum(F.when(is_known, F.col("_n")).otherwise(0)).alias("known"),
+                F.count(F.when(F.col("_counted") & F.col("_known").isNull(), 1))
+                .alias("unknown_codes")))
     return out.withColumn("coverage", F.when(F.col("movements") > 0,
                                              F.col("known") / F.col("movements")))
 
