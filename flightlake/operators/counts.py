@@ -79,6 +79,21 @@ def pairs_from_counts(grouped: DataFrame, keys=()) -> DataFrame:
                     (F.col("departures") + arrivals).alias("total_movements")))
 
 
+def pair_movements(departures: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Left join of departure counts to arrival counts on equal (airport, airline).
+
+    The two-aggregate form of ``airport_airline_movements``; NULL keys never
+    match, so a NULL airport or airline gets NULL arrivals and total.
+    """
+    arr = arrivals.select(F.col("airport_icao").alias("_a_airport"),
+                          F.col("airline_icao").alias("_a_airline"), "arrivals")
+    cond = ((F.col("airport_icao") == F.col("_a_airport"))
+            & (F.col("airline_icao") == F.col("_a_airline")))
+    return (departures.join(arr, cond, "left")
+            .select("airport_icao", "airline_icao", "departures", "arrivals",
+                    (F.col("departures") + F.col("arrivals")).alias("total_movements")))
+
+
 def airport_monthly_movements(flown: DataFrame) -> DataFrame:
     """Per month and present code: departures, arrivals (0 when none) and airlines."""
     return (stack_codes(flown, keep=("yearmonth", "airline_icao"))

@@ -94,3 +94,13 @@ def test_report_ignores_row_order_and_partitioning(golden):
     b = reports.leading_airline_per_airport(flights.repartition(7).orderBy("flight_number"),
                                             registry.unionByName(registry), directory)
     assert sorted(map(tuple, a.collect()), key=key) == sorted(map(tuple, b.collect()), key=key)
+
+
+def test_both_pairing_forms_agree(spark, sf001):
+    from flightlake import jobs
+    from flightlake.operators import counts
+    from flightlake.operators.flights import filter_flown
+    flown = filter_flown(jobs._flights(spark, sf001))
+    fused = counts.airport_airline_movements(flown)
+    joined = counts.pair_movements(counts.count_departures(flown), counts.count_arrivals(flown))
+    assert fused.exceptAll(joined).count() == 0 and joined.exceptAll(fused).count() == 0

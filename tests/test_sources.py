@@ -113,3 +113,20 @@ def test_latest_partition_by_key_not_arrival(spark):
     df = spark.createDataFrame([(1, 202112, 9), (2, 202201, 1), (3, 202201, 2)],
                                "x int, yearmonth int, arrived int")
     assert sorted(r.x for r in lake.scan_latest_partition(df, "yearmonth").collect()) == [2, 3]
+
+
+def test_curate_flights_takes_the_previous_month(spark, scratch):
+    import json
+    from flightlake.plans import curation
+    recs = [record(0, "0412") | {"ICAOEmpresaAérea": ""}, record(1, "7")]
+    write(scratch, "RAW/vra/yearmonth=202112/a.json", json.dumps(recs))
+    write(scratch, "RAW/vra/yearmonth=202112/bad.json", json.dumps(recs)[:-3])
+    write(scratch, "RAW/vra/yearmonth=202201/b.json", json.dumps(recs))
+    docs = lake.read_whole_files(spark, f"{scratch}/RAW/vra", "yearmonth")
+    rows, report = curation.curate_flights(docs, "2022-01-15T03:00:00Z", f"{scratch}/curated")
+    assert (report.period, report.rows_written, report.rows_quarantined) == (202112, 2, 1)
+    stored = spark.read.parquet(f"{scratch}/curated")
+    assert [r.yearmonth for r in stored.select("yearmonth").distinct().collect()] == [202112]
+    assert sorted((r.airline_icao or "-") for r in stored.collect()) == ["-", "v1"]
+    with pytest.raises(lake.EmptyPeriodError, match="202110"):
+        curation.curate_flights(docs, "2021-11-02T00:00:00Z", f"{scratch}/curated")
