@@ -12,8 +12,9 @@ import oracle
 from flightlake import jobs
 from flightlake.operators import counts, dimensions, flights
 from flightlake.plans import discovery, events, reports
+from flightlake.sources import flight_json
 
-MODULES = [flights, counts, dimensions, reports, discovery, events]
+MODULES = [flights, counts, dimensions, reports, discovery, events, flight_json]
 
 CHECKED = [
     "top_route_per_airline", "leading_airline_per_airport", "filter_flown_flights",
@@ -32,6 +33,7 @@ CHECKED = [
     "classify_lookup_responses", "extract_airport_fields", "archive_lookup_responses",
     "lookup_airport_codes", "enrich_new_airports", "rebuild_airport_codes",
     "top_route_per_airline_per_month", "leading_airline_per_airport_per_month",
+    "validate_flight_documents",
 ]
 
 
@@ -64,3 +66,11 @@ def test_rewrite_months_keeps_the_table_whole(spark, sf001, scratch):
     df = jobs.rewrite_flight_months(spark, sf001, out_dir=scratch)
     missing, extra = oracle.diff(df, flights.READ_FLIGHT_HISTORY_SQL, sf001)
     assert not missing and not extra
+
+
+def test_document_checks_on_every_orientation(spark, data_root):
+    tables = os.path.join(data_root, "sf0.1")
+    df = jobs.validate_flight_documents(spark, tables)
+    assert {r.orientation for r in df.collect()} == {"records", "columns", "index", None}
+    missing, extra = oracle.diff(df, flight_json.VALIDATE_FLIGHT_DOCUMENTS_SQL, tables)
+    assert not missing and not extra
