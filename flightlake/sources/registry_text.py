@@ -102,3 +102,18 @@ def registry_rows(lines: DataFrame, key: str = "yearmonthday") -> DataFrame:
     ok = lines.where((F.size("fields") == n) & (F.get(F.col("fields"), 0) != REGISTRY_HEADER_NAME))
     positional = ok.select(*[F.get(F.col("fields"), i).alias(f"_f{i}") for i in range(n)], key)
     return bind_by_position(positional, RAW_REGISTRY_COLUMNS + [key])
+
+
+# Reference statement for DuckDB: each raw registry file's header names, snake-cased.
+SNAKE_CASE_REGISTRY_HEADERS_SQL = r"""
+WITH f AS (
+  SELECT file_name,
+         regexp_replace(split_part(CASE WHEN starts_with(content, chr(65279))
+                                        THEN substr(content, 2) ELSE content END, chr(10), 1),
+                        '\r$', '') AS header
+  FROM registry_files)
+SELECT file_name, CAST(generate_subscripts(string_split(header, ';'), 1) AS INTEGER) AS position,
+       unnest(string_split(header, ';')) AS raw_name,
+       lower(replace(unnest(string_split(header, ';')), ' ', '_')) AS column_name
+FROM f
+"""

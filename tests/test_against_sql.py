@@ -12,9 +12,9 @@ import oracle
 from flightlake import jobs
 from flightlake.operators import counts, dimensions, flights
 from flightlake.plans import discovery, events, reports
-from flightlake.sources import flight_json
+from flightlake.sources import flight_json, registry_text
 
-MODULES = [flights, counts, dimensions, reports, discovery, events, flight_json]
+MODULES = [flights, counts, dimensions, reports, discovery, events, flight_json, registry_text]
 
 CHECKED = [
     "top_route_per_airline", "leading_airline_per_airport", "filter_flown_flights",
@@ -33,7 +33,7 @@ CHECKED = [
     "classify_lookup_responses", "extract_airport_fields", "archive_lookup_responses",
     "lookup_airport_codes", "enrich_new_airports", "rebuild_airport_codes",
     "top_route_per_airline_per_month", "leading_airline_per_airport_per_month",
-    "validate_flight_documents",
+    "validate_flight_documents", "snake_case_registry_headers",
 ]
 
 
