@@ -85,3 +85,34 @@ def hops_from(edges: DataFrame, hub: str, checkpoint_every: int = 4,
             reached = cut_lineage(reached)
         frontier = nxt
     return reached
+
+
+# Reference statements for DuckDB: flown edges, components by recursive reachability, and
+# breadth-first hops from the airport with the most flown departures (ties: smallest code).
+_EDGES_SQL = """SELECT DISTINCT origin_icao AS src, dest_icao AS dst FROM flight_records
+  WHERE status = 'REALIZADO' AND origin_icao NOT IN ('', 'NaN', 'None')
+    AND dest_icao NOT IN ('', 'NaN', 'None')"""
+
+AIRPORT_COMPONENTS_SQL = f"""
+WITH RECURSIVE e AS (SELECT src, dst FROM ({_EDGES_SQL}) UNION SELECT dst, src FROM ({_EDGES_SQL})),
+reach(icao, label) AS (
+  SELECT src, src FROM e
+  UNION
+  SELECT e.dst, reach.label FROM reach JOIN e ON reach.icao = e.src),
+lab AS (SELECT icao, min(label) AS component FROM reach GROUP BY icao)
+SELECT icao, component, count(*) OVER (PARTITION BY component) AS size FROM lab
+"""
+
+HOPS_FROM_HUB_SQL = f"""
+WITH RECURSIVE e AS ({_EDGES_SQL}),
+hub AS (
+  SELECT origin_icao AS icao FROM flight_records
+  WHERE status = 'REALIZADO' AND origin_icao NOT IN ('', 'NaN', 'None')
+  GROUP BY origin_icao ORDER BY count(*) DESC, origin_icao LIMIT 1),
+n AS (SELECT count(*) AS nodes FROM (SELECT src FROM e UNION SELECT dst FROM e)),
+bfs(icao, hops) AS (
+  SELECT icao, 0 FROM hub
+  UNION
+  SELECT e.dst, bfs.hops + 1 FROM bfs JOIN e ON bfs.icao = e.src, n WHERE bfs.hops < n.nodes)
+SELECT icao, CAST(min(hops) AS INTEGER) AS hops FROM bfs GROUP BY icao
+"""

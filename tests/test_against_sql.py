@@ -10,11 +10,12 @@ import pytest
 
 import oracle
 from flightlake import jobs
-from flightlake.operators import counts, dimensions, flights
-from flightlake.plans import discovery, events, reports
+from flightlake.operators import counts, dimensions, flights, graph
+from flightlake.plans import curation, discovery, events, reports
 from flightlake.sources import flight_json, registry_text
 
-MODULES = [flights, counts, dimensions, reports, discovery, events, flight_json, registry_text]
+MODULES = [flights, counts, dimensions, reports, discovery, events, flight_json, registry_text,
+           graph, curation]
 
 CHECKED = [
     "top_route_per_airline", "leading_airline_per_airport", "filter_flown_flights",
@@ -33,7 +34,8 @@ CHECKED = [
     "classify_lookup_responses", "extract_airport_fields", "archive_lookup_responses",
     "lookup_airport_codes", "enrich_new_airports", "rebuild_airport_codes",
     "top_route_per_airline_per_month", "leading_airline_per_airport_per_month",
-    "validate_flight_documents", "snake_case_registry_headers",
+    "validate_flight_documents", "snake_case_registry_headers", "airport_components",
+    "hops_from_hub", "export_registry_csv",
 ]
 
 
