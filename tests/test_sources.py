@@ -130,3 +130,26 @@ def test_curate_flights_takes_the_previous_month(spark, scratch):
     assert sorted((r.airline_icao or "-") for r in stored.collect()) == ["-", "v1"]
     with pytest.raises(lake.EmptyPeriodError, match="202110"):
         curation.curate_flights(docs, "2021-11-02T00:00:00Z", f"{scratch}/curated")
+
+
+def test_flight_backfill_reruns_to_the_same_tables(spark, scratch):
+    import json
+    from flightlake.plans import curation
+    recs = [record(0, "0412"), record(1, "7")]
+    write(scratch, "RAW/vra/yearmonth=202112/a.json", json.dumps(recs))
+    write(scratch, "RAW/vra/yearmonth=202111/b.json", json.dumps(recs)[:-2])
+    docs = lake.read_whole_files(spark, f"{scratch}/RAW/vra", "yearmonth")
+    # Made-up job events, one delivered twice.
+    events = spark.createDataFrame(
+        [(1, "2022-01-01T06:00:00Z", "schedule-monthly", None),
+         (1, "2022-01-01T06:00:00Z", "schedule-monthly", None),
+         (2, "2021-12-01T06:00:00-03:00", "schedule-monthly", None),
+         (3, "2021-11-01T06:00:00Z", "schedule-monthly", None)],
+        "event_id long, event_time string, kind string, object_key string")
+    first = sorted(map(tuple, curation.backfill_flights(events, docs, f"{scratch}/c").collect()))
+    table1 = sorted(map(tuple, spark.read.parquet(f"{scratch}/c").collect()), key=str)
+    second = sorted(map(tuple, curation.backfill_flights(events, docs, f"{scratch}/c").collect()))
+    table2 = sorted(map(tuple, spark.read.parquet(f"{scratch}/c").collect()), key=str)
+    assert first == second == [(202110, 0, 0, 0, "missing"), (202111, 1, 1, 0, "loaded"),
+                               (202112, 1, 0, 2, "loaded")]
+    assert table1 == table2 and len(table1) == 2
