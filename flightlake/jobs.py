@@ -97,6 +97,11 @@ def monthly_flight_volume(spark, tables_dir):
     return fl.monthly_volume(_flights(spark, tables_dir))
 
 
+def airline_punctuality(spark, tables_dir):
+    """Median and 90th-percentile departure and arrival delays per airline and month."""
+    return fl.punctuality(fl.filter_flown(_flights(spark, tables_dir)))
+
+
 def cancellation_rate_by_airline(spark, tables_dir):
     """Cancelled share of decided flights per airline and month."""
     return fl.cancellation_rate(_flights(spark, tables_dir))

@@ -293,3 +293,35 @@ SELECT row_number() OVER (ORDER BY scheduled_departure NULLS FIRST, airline_icao
 FROM flight_records WHERE yearmonth = (SELECT max(yearmonth) FROM flight_records)
 ORDER BY position LIMIT 5
 """
+
+
+# Departures leaving this many minutes or more after schedule count as late.
+LATE_DEPARTURE_MINUTES = 15
+
+
+def punctuality(flown: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per airline and month: median and 90th-percentile delays of flown flights, in minutes.
+
+    Only flights with both a scheduled and an actual time count. Quantiles come
+    from ``percentile_approx`` summaries (rank error at most 1/accuracy), which
+    combine map-side, so an airline with a third of the flights never sends all
+    its delays to one task. ``late_share`` is the share of departures at least
+    ``LATE_DEPARTURE_MINUTES`` late.
+    """
+    dep = (F.unix_seconds("actual_departure") - F.unix_seconds("scheduled_departure")) / 60.0
+    arr = (F.unix_seconds("actual_arrival") - F.unix_seconds("scheduled_arrival")) / 60.0
+    timed = flown.where(F.col("airline_icao").isNotNull() & (F.col("airline_icao") != "")
+                        & F.col("scheduled_departure").isNotNull()
+                        & F.col("actual_departure").isNotNull())
+    q = F.array(F.lit(0.5), F.lit(0.9))
+    out = (timed.groupBy("airline_icao", "yearmonth")
+           .agg(F.count(F.lit(1)).alias("flights"),
+                F.percentile_approx(dep, q, accuracy).alias("_dep"),
+                F.percentile_approx(arr, q, accuracy).alias("_arr"),
+                F.avg((dep >= LATE_DEPARTURE_MINUTES).cast("double")).alias("late_share")))
+    return out.select("airline_icao", "yearmonth", "flights",
+                      F.col("_dep")[0].alias("median_departure_delay"),
+                      F.col("_dep")[1].alias("p90_departure_delay"),
+                      F.col("_arr")[0].alias("median_arrival_delay"),
+                      F.col("_arr")[1].alias("p90_arrival_delay"),
+                      "late_share")

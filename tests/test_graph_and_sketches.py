@@ -112,3 +112,27 @@ def test_heavy_routes_contain_all_heavy_and_no_light_pairs(spark, sf001):
     assert heavy <= got.keys()
     assert all(exact[k] >= 0.005 * n for k in got)
     assert all(abs(got[k] - exact[k]) <= 0.01 * exact[k] for k in got)
+
+
+def test_punctuality_quantiles_are_true_ranks(spark, sf001):
+    con = duckdb.connect()
+    path = os.path.join(sf001, "flight_records.parquet")
+    delays = {}
+    for a, ym, d in con.execute(f"""
+        SELECT airline_icao, yearmonth,
+               (epoch(actual_departure) - epoch(scheduled_departure)) / 60.0
+        FROM '{path}' WHERE status = 'REALIZADO' AND airline_icao <> ''
+          AND scheduled_departure IS NOT NULL AND actual_departure IS NOT NULL""").fetchall():
+        delays.setdefault((a, ym), []).append(d)
+    out = {(r.airline_icao, r.yearmonth): r for r in jobs.airline_punctuality(spark, sf001).collect()}
+    assert out.keys() == delays.keys()
+    for key, values in delays.items():
+        values.sort()
+        n = len(values)
+        row = out[key]
+        assert row.flights == n
+        for q, v in ((0.5, row.median_departure_delay), (0.9, row.p90_departure_delay)):
+            below = sum(x < v - 1e-9 for x in values)
+            at_most = sum(x <= v + 1e-9 for x in values)
+            assert below <= q * n + 1 and at_most >= q * n - 1, (key, q, v)
+        assert abs(row.late_share - sum(x >= 15 for x in values) / n) < 1e-9
