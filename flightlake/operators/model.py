@@ -24,7 +24,8 @@ CATEGORICAL = ["airline_icao", "origin_icao", "dest_icao", "route", "line_type",
 
 def decided_flights(flights: DataFrame) -> DataFrame:
     """Flown or cancelled flights with their model features and 0/1 label."""
-    local = F.col("scheduled_departure") + F.expr("INTERVAL -3 HOURS")
+    local_seconds = F.unix_seconds("scheduled_departure") - F.lit(3 * 3600)
+    local_hour = F.pmod(local_seconds, F.lit(86_400)) / F.lit(3600)
     decided = flights.where(F.col("status").isin(FLOWN_STATUS, CANCELLED_STATUS)
                             & F.col("scheduled_departure").isNotNull())
     return decided.select(
@@ -33,7 +34,7 @@ def decided_flights(flights: DataFrame) -> DataFrame:
         F.concat_ws("-", "origin_icao", "dest_icao").alias("route"),
         (F.col("yearmonth") % 100).cast("string").alias("month_of_year"),
         F.dayofweek(local_date("scheduled_departure")).cast("string").alias("weekday"),
-        (F.hour(local) / 3).cast("int").cast("string").alias("hour_block"),
+        (local_hour / 3).cast("int").cast("string").alias("hour_block"),
         (F.col("status") == CANCELLED_STATUS).cast("double").alias("label"))
 
 
