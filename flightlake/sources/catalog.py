@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flightlake.operators.dimensions import SPLIT_AIRLINE_CODES_SQL
 from flightlake.plans import reports
 
 CURATED_FLIGHTS_DDL = ("airline_icao string, flight_number string, authorization_code string, "
@@ -50,3 +51,23 @@ def publish_report_views(spark: SparkSession, flights: str, airlines: str, airpo
                            "top_route_per_airline")
     reports.publish_report(reports.leading_airline_per_airport(flight_rows, registry, directory),
                            "leading_airline_per_airport")
+
+
+def _count(sql: str) -> str:
+    return f"(SELECT count(*) FROM ({sql}))"
+
+
+def register_lake_tables_sql() -> str:
+    """Reference statement for DuckDB: the registered tables and views with their row counts."""
+    clean = SPLIT_AIRLINE_CODES_SQL + " WHERE legal_name IS DISTINCT FROM 'Razão Social'"
+    return f"""
+SELECT 'curated_flights' AS name, 'table' AS kind, (SELECT count(*) FROM flight_records) AS row_count
+UNION ALL SELECT 'curated_airlines', 'table', {_count(clean)}
+UNION ALL SELECT 'curated_airports', 'table', (SELECT count(*) FROM airport_directory)
+UNION ALL SELECT 'top_route_per_airline', 'view', {_count(reports.TOP_ROUTE_PER_AIRLINE_SQL)}
+UNION ALL SELECT 'leading_airline_per_airport', 'view',
+                 {_count(reports.LEADING_AIRLINE_PER_AIRPORT_SQL)}
+"""
+
+
+REGISTER_LAKE_TABLES_SQL = register_lake_tables_sql()
