@@ -86,3 +86,31 @@ def read_whole_files(spark: SparkSession, root: str, key: str) -> DataFrame:
 
 def strip_scheme(path: str) -> str:
     return re.sub(r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?", "", path)
+
+
+CORRUPT_COLUMN = "_corrupt_record"
+
+
+def read_delimited(spark: SparkSession, path: str, columns: list[str], sep: str = ";",
+                   **options) -> DataFrame:
+    """Delimited text with a header, every column a string, bad rows kept and flagged.
+
+    The header line is skipped and columns are bound by the given names in
+    order; a leading byte-order mark and CRLF line ends are handled by the
+    reader. Rows with too few or too many fields keep their raw text in
+    ``_corrupt_record`` instead of being silently padded or cut.
+    """
+    schema = ", ".join(f"`{c}` string" for c in columns) + f", {CORRUPT_COLUMN} string"
+    reader = (spark.read.schema(schema)
+              .option("header", "true").option("sep", sep)
+              .option("quote", '"').option("escape", '"')
+              .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
+              .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+              .options(**options))
+    return reader.csv(path)
+
+
+def read_key_list(spark: SparkSession, path: str, column: str = "icao") -> DataFrame:
+    """Distinct keys from one-column text files with a header line (such as a code snapshot)."""
+    return (spark.read.schema(f"`{column}` string").option("header", "true").csv(path)
+            .where(F.col(column).isNotNull()).distinct())

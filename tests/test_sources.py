@@ -153,3 +153,20 @@ def test_flight_backfill_reruns_to_the_same_tables(spark, scratch):
     assert first == second == [(202110, 0, 0, 0, "missing"), (202111, 1, 1, 0, "loaded"),
                                (202112, 1, 0, 2, "loaded")]
     assert table1 == table2 and len(table1) == 2
+
+
+def test_read_delimited_flags_ragged_rows(spark, scratch):
+    # Made-up registry-like text: BOM, CRLF, a quoted separator, one short and one long row.
+    write(scratch, "d/f.csv", BOM + 'a;b;c\r\n1;"x;y";3\r\n4;5\r\n6;7;8;9\r\n10;11;12\r\n')
+    df = lake.read_delimited(spark, f"{scratch}/d", ["a", "b", "c"]).cache()
+    rows = {r.a: r for r in df.collect()}
+    assert rows["1"].b == "x;y" and rows["1"][lake.CORRUPT_COLUMN] is None
+    assert rows["10"].c == "12" and rows["10"][lake.CORRUPT_COLUMN] is None
+    assert rows["4"][lake.CORRUPT_COLUMN] is not None
+    assert rows["6"][lake.CORRUPT_COLUMN] is not None
+    assert sorted(rows) == ["1", "10", "4", "6"]
+
+
+def test_read_key_list(spark, scratch):
+    write(scratch, "k/codes.csv", "All_ICAOS\nSBGR\nSBSP\nSBGR\n")
+    assert sorted(r.icao for r in lake.read_key_list(spark, f"{scratch}/k").collect()) == ["SBGR", "SBSP"]
