@@ -153,9 +153,13 @@ def rank_routes_per_airline(spark, tables_dir):
 
 
 def routes_by_count(spark, tables_dir):
-    """All airline flight-number routes, busiest first."""
+    """All airline flight-number routes, busiest first.
+
+    The route columns break ties, so the range partitioning behind the sort
+    spreads the many routes sharing a small count over tasks.
+    """
     return (counts.count_flights_by_route(_flown(spark, tables_dir))
-            .orderBy("flights", ascending=False))
+            .orderBy(F.desc("flights"), *[F.asc_nulls_first(c) for c in counts.ROUTE_KEY]))
 
 
 def rank_airlines_by_direction(spark, tables_dir):

@@ -42,3 +42,8 @@ def test_top_route_reads_the_flights_once_and_limits_groups_before_the_shuffle(s
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert plan.count("flight_records.parquet") == 1
     assert plan.count("WindowGroupLimit") >= 2
+
+
+def test_routes_by_count_is_ordered(spark, sf001):
+    flights = [r.flights for r in jobs.routes_by_count(spark, sf001).collect()]
+    assert flights == sorted(flights, reverse=True)
