@@ -274,16 +274,16 @@ def load_summary(spark, tables_dir):
 def validate_flight_records(spark, tables_dir, out_dir: str | None = None):
     """Quarantine rule-breaking flights to their own table, pass the rest onward.
 
-    One scan and one write: rows land under ``outcome=quarantine`` (one per
-    broken rule) or ``outcome=passing``, each split by month. Returns the
-    quarantine table as written.
+    Two writes: the quarantine (one row per broken rule) reads only the
+    identifying columns, and the passing rows are written by month. Returns
+    the quarantine table as written.
     """
     out = out_dir or scratch_dir(spark, "validated-flights")
-    checked = fl.checked_records(_flights(spark, tables_dir))
-    checked.write.mode("overwrite").partitionBy("outcome", "yearmonth").parquet(out)
-    written = spark.read.parquet(out)
-    return (written.where(F.col("outcome") == "quarantine")
-            .select(*fl.QUARANTINE_COLUMNS, "rule"))
+    flights = _flights(spark, tables_dir)
+    fl.broken_rules(flights).write.mode("overwrite").parquet(f"{out}/quarantine")
+    (fl.passing_records(flights).write.mode("overwrite").partitionBy("yearmonth")
+     .parquet(f"{out}/passing"))
+    return spark.read.parquet(f"{out}/quarantine")
 
 
 def rewrite_flight_months(spark, tables_dir, months: list[int] | None = None,

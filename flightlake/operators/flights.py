@@ -93,20 +93,6 @@ def broken_rules(flights: DataFrame) -> DataFrame:
     return flights.select(*QUARANTINE_COLUMNS, F.explode(names).alias("rule"))
 
 
-def checked_records(flights: DataFrame) -> DataFrame:
-    """Every flight once per rule it breaks, or once with a NULL rule when it breaks none.
-
-    Lets one scan feed both the quarantine and the passing table: write the
-    result partitioned by ``outcome`` ('quarantine' or 'passing').
-    """
-    names = F.filter(
-        F.array(*[F.when(pred, F.lit(name)) for name, pred in record_rules().items()]),
-        lambda x: x.isNotNull())
-    tagged = flights.select("*", F.explode_outer(names).alias("rule"))
-    outcome = F.when(F.col("rule").isNull(), F.lit("passing")).otherwise(F.lit("quarantine"))
-    return tagged.withColumn("outcome", outcome)
-
-
 def passing_records(flights: DataFrame) -> DataFrame:
     """Flights that break no rule."""
     broken = None
