@@ -280,9 +280,9 @@ def validate_flight_records(spark, tables_dir, out_dir: str | None = None):
     """
     out = out_dir or scratch_dir(spark, "validated-flights")
     flights = _flights(spark, tables_dir)
-    fl.broken_rules(flights).write.mode("overwrite").parquet(f"{out}/quarantine")
-    (fl.passing_records(flights).write.mode("overwrite").partitionBy("yearmonth")
-     .parquet(f"{out}/passing"))
+    # Both outputs are new folders: an existing one is an error, never replaced.
+    fl.broken_rules(flights).write.parquet(f"{out}/quarantine")
+    fl.passing_records(flights).write.partitionBy("yearmonth").parquet(f"{out}/passing")
     return spark.read.parquet(f"{out}/quarantine")
 
 
