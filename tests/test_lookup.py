@@ -93,3 +93,16 @@ def test_enrichment_merges_into_the_run_day(spark, scratch):
         assert sorted(line.split()[0] for line in fh) == ["AP21", "AP22", "AP30"]
     archived = spark.read.json(scratch + "/lake/raw_responses")
     assert sorted(r.icao for r in archived.collect()) == ["AP21", "AP22"]
+
+
+def test_http_fetcher_reads_answers_on_executors(spark, scratch):
+    from flightlake.operators.lookup import HttpFetcher
+    # Local files stand in for the service (no network, no server): one made-up answer.
+    os.makedirs(os.path.join(scratch, "svc"), exist_ok=True)
+    with open(os.path.join(scratch, "svc", "AAAA.json"), "w") as fh:
+        fh.write('{"name": "Campo A"}')
+    fetch = HttpFetcher(f"file://{scratch}/svc/{{code}}.json", credential_env="LOOKUP_TOKEN",
+                        retries=1)
+    codes = spark.createDataFrame([("AAAA",), ("BBBB",)], "icao string")
+    got = {r.icao: r.body for r in classify(lookup_codes(codes, fetch, 10.0, tasks=2)).collect()}
+    assert got == {"AAAA": '{"name": "Campo A"}', "BBBB": None}
