@@ -65,3 +65,26 @@ def test_response_reason(spark):
 def test_present_code_never_null(spark):
     df = spark.createDataFrame([(None,)], "c string")
     assert df.select(present_code(F.col("c"))).first()[0] is False
+
+
+def test_split_once_matches_a_plain_python_model(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    def model(text):
+        if text is None:
+            return (None, None)
+        head, sep, tail = text.partition(" ")
+        return (head or None, (tail or None) if sep else None)
+
+    texts = st.one_of(st.none(), st.text(alphabet="AB1 ", max_size=8))
+
+    @settings(max_examples=25, deadline=None)
+    @given(st.lists(texts, min_size=1, max_size=30))
+    def check(values):
+        df = spark.createDataFrame([(v,) for v in values], "c string")
+        icao, iata = split_once("c")
+        got = [tuple(r) for r in df.select(icao, iata).collect()]
+        assert got == [model(v) for v in values]
+
+    check()

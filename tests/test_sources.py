@@ -170,3 +170,14 @@ def test_read_delimited_flags_ragged_rows(spark, scratch):
 def test_read_key_list(spark, scratch):
     write(scratch, "k/codes.csv", "All_ICAOS\nSBGR\nSBSP\nSBGR\n")
     assert sorted(r.icao for r in lake.read_key_list(spark, f"{scratch}/k").collect()) == ["SBGR", "SBSP"]
+
+
+def test_load_summary_over_a_partitioned_lake(spark, sf001, scratch):
+    from flightlake import jobs
+    from flightlake.operators.flights import load_summary
+    lake.write_partitions(jobs._flights(spark, sf001), f"{scratch}/vra", "yearmonth")
+    stored = spark.read.parquet(f"{scratch}/vra")
+    rows = {r.yearmonth: r for r in load_summary(stored).collect()}
+    assert len(rows) == 24
+    assert sum(r.row_count for r in rows.values()) == stored.count()
+    assert all(r.input_bytes > 0 and r.column_count == 15 for r in rows.values())
