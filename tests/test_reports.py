@@ -104,3 +104,18 @@ def test_both_pairing_forms_agree(spark, sf001):
     fused = counts.airport_airline_movements(flown)
     joined = counts.pair_movements(counts.count_departures(flown), counts.count_arrivals(flown))
     assert fused.exceptAll(joined).count() == 0 and joined.exceptAll(fused).count() == 0
+
+
+def test_per_month_reports_equal_whole_reports_on_each_month(spark, data_root):
+    import os
+    from pyspark.sql import functions as F
+    from flightlake import jobs
+    tables = os.path.join(data_root, "sf0.001")
+    flights = jobs._flights(spark, tables)
+    registry, directory = jobs._registry(spark, tables), jobs._directory(spark, tables)
+    for report in (reports.top_route_per_airline, reports.leading_airline_per_airport):
+        monthly = report(flights, registry, directory, keys=["yearmonth"]).cache()
+        for month in (202101, 202206, 202212):
+            whole = report(flights.where(F.col("yearmonth") == month), registry, directory)
+            part = monthly.where(F.col("yearmonth") == month).drop("yearmonth")
+            assert whole.exceptAll(part).count() == 0 and part.exceptAll(whole).count() == 0
