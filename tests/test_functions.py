@@ -88,3 +88,13 @@ def test_split_once_matches_a_plain_python_model(spark):
         assert got == [model(v) for v in values]
 
     check()
+
+
+def test_response_reason_more_shapes(spark):
+    # Made-up answers: whitespace around an object, an error key holding null, an empty
+    # object, a JSON null, an array of objects, and an object with the key nested deeper.
+    bodies = ['  {"name": "A"}  ', '{"error": null}', "{}", "null", '[{"name": "A"}]',
+              '{"detail": {"error": "x"}}']
+    df = spark.createDataFrame([(b,) for b in bodies], "b string")
+    got = [r[0] for r in df.select(response_reason("b")).collect()]
+    assert got == [None, "error_key", None, "not_json", "not_json", None]
