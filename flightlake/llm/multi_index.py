@@ -119,7 +119,7 @@ def _best(n: int):
 
 
 def nearest_neighbours(vectors: DataFrame, is_query, top: int = 20, codes: int = 16,
-                       coverage: float = 0.6, least: int = 2000, key: str = "vec_id",
+                       coverage: float = 0.65, least: int = 2000, key: str = "vec_id",
                        vector: str = "embedding") -> DataFrame:
     """(query_id, rank, vec_id, score): the ``top`` rows found nearest to each query row.
 
@@ -174,14 +174,15 @@ def nearest_neighbours(vectors: DataFrame, is_query, top: int = 20, codes: int =
     searched = celled.join(asking.select("h1", "h2").distinct(), ["h1", "h2"], "left_semi")
     parts = max(1, -(-asking.count() // BLOCK_ROWS))
     queries = (searched.withColumn("__r", route(v))
-               .select("h1", "h2", "vector", "__r.visited", F.explode("__r.blocks").alias("block"))
+               .select(*[F.col(c).alias(c) for c in ("h1", "h2", "vector")], "__r.visited",
+                       F.explode("__r.blocks").alias("block"))
                .withColumn("part", F.pmod("h1", F.lit(parts))))
     firsts, splits = (F.array(*[F.lit(int(x)) for x in a]) for a in (first, split))
     at = F.col("cell") + 1
     indexed = (celled.withColumn("block", F.element_at(firsts, at).cast("long")
                                  + F.pmod("h2", F.element_at(splits, at)))
                .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))))
-               .select("block", "part", "cell", "ids", "vector"))
+               .select("block", "part", "cell", "ids", v.alias("vector")))
     found = (indexed.groupBy("block", "part").cogroup(queries.groupBy("block", "part"))
              .applyInPandas(_best(top + 1), "h1 long, h2 long, scores array<double>, near array<long>"))
     pair = F.transform(F.arrays_zip("scores", "near"),
