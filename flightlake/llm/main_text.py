@@ -160,12 +160,13 @@ def _kept(elements: list[_Element], odds: np.ndarray) -> list[bool]:
 
     Elements within a line of text, such as links and bold words, go with what holds them.
     """
-    keep, drop = (-np.logaddexp(0, -odds)).tolist(), (-np.logaddexp(0, odds)).tolist()
+    judged = np.array([e.tag in BLOCKS for e in elements])
+    keep, drop = ((-np.logaddexp(0, side) * judged).tolist() for side in (-odds, odds))
     for i in range(len(elements) - 1, 0, -1):
         up = elements[i].parent.number
         keep[up] += max(keep[i], drop[i]) if elements[i].tag in BLOCKS else keep[i]
         drop[up] += drop[i]
-    kept = [keep[0] > drop[0]] * len(elements)
+    kept = [True] * len(elements)
     for i, e in enumerate(elements[1:], 1):
         kept[i] = kept[e.parent.number] and (e.tag not in BLOCKS or keep[i] > drop[i])
     return kept
