@@ -203,7 +203,7 @@ def _blocks(elements: list[_Element], kept: list[bool]) -> list[str]:
 class MainText:
     """A trained model that extracts main text."""
 
-    def __init__(self, pages: int = 300, seed: int = 0):
+    def __init__(self, pages: int = 400, seed: int = 0):
         """Train on ``pages`` made-up pages in which the main text is known."""
         made = random.Random(seed)
         rows, target = [], []
@@ -216,7 +216,7 @@ class MainText:
                     holds[e.parent.number] = 1
             rows.append(_features(elements))
             target.append(holds)
-        self.model = BoostedTrees(trees=40).fit(np.concatenate(rows), np.concatenate(target))
+        self.model = BoostedTrees().fit(np.concatenate(rows), np.concatenate(target))
 
     def extract(self, htmls: list[str | None]) -> list[str]:
         """Main text of each page; empty for null, empty and textless pages."""
@@ -281,7 +281,7 @@ def _made_page(made: random.Random) -> str:
             f"<li>{text(1, 20, _MARK)}</li>" for _ in range(made.randint(1, 6))) + "</ul>"
     if made.random() < 0.2:
         body += f"<blockquote>{text(3, 40, _MARK)}</blockquote><table><tr><td>{text(1, 5, _MARK)}</td></tr></table>"
-    if made.random() < 0.25:
+    if made.random() < 0.4:
         body += chrome() + paragraphs(1, 3, 60, _MARK)
     inside = comments() if made.random() < 0.15 else ""
     tag = made.choice(("article", "article", "main", "div", "section"))
