@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightlake.llm.store import Shared
@@ -134,19 +134,21 @@ def train_language_model(docs: DataFrame, usable: Column, rows: int = 4000, char
                          key: str = "doc_id") -> LanguageModel:
     """Train on a bounded sample of the documents that meet ``usable`` and have a language.
 
-    At most ``rows`` documents are fetched, chosen by a hash of ``key``, an equal share per
-    language as far as there are so many; of each, the middle ``chars`` characters are used.
+    At most ``rows`` documents are fetched, chosen by a hash of ``key``, about an equal
+    share per language as far as there are so many; of each, the middle ``chars`` characters are used.
     Both bounds hold for training only. Without any labelled document the model knows no language.
     """
-    known = docs.where(usable & F.col("lang").isNotNull()).select("lang", key)
-    languages = max(1, known.agg(F.count_distinct("lang")).first()[0])
-    # The limit holds in each task before the shuffle, and only keys take part in the choice.
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64(key), key))
-    chosen = (known.withColumn("__rank", rank).where(F.col("__rank") <= max(1, rows // languages))
-              .orderBy("__rank", "lang").limit(rows).select(key))
+    known = docs.where(usable & F.col("lang").isNotNull())
+    counts = {r["lang"]: r["count"] for r in
+              known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(rows).collect()}
+    if not counts:
+        return LanguageModel([], np.zeros((BUCKETS, 0)), np.zeros(0))
+    # A document is in if its hash lies below its language's share, so no group is gathered to choose from.
+    shares = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, rows / len(counts) / n)])
+    drawn = F.shiftrightunsigned(F.xxhash64(key), 11) / float(1 << 53)
+    chosen = known.where(drawn < F.element_at(shares, F.col("lang")))
     start = F.greatest(F.lit(1), ((F.length("text") - chars) / 2).cast("int"))
-    sample = (docs.where(F.col("lang").isNotNull() & (F.length("text") > 0))
-              .join(F.broadcast(chosen), key, "left_semi")
+    sample = (chosen.where(F.length("text") > 0)
               .select(key, "lang", F.substring("text", start, F.lit(chars)).alias("text"))
               .orderBy(F.xxhash64(key), key, "lang", "text").limit(rows).collect())
     return LanguageModel.train([r["text"] for r in sample], [r["lang"] for r in sample])
