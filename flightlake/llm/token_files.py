@@ -31,7 +31,9 @@ _UNCUT = rf"{_SPACE}{_SPACE}(?:{_SPACE}|\z)|\x00"
 # A word of ASCII letters, with the signs that may stand around it.
 _PLAIN = re.compile(r"( ?)([A-Za-z]+)([.,]?)\Z")
 # Pieces kept with their ids in each worker.
-_KNOWN = 1_000_000
+_KNOWN = 300_000
+# Texts of so many bytes are encoded together, which bounds memory.
+_AT_ONCE = 2 << 20
 
 
 class Encoder:
@@ -77,6 +79,11 @@ class Encoder:
         """Ids of each whole text with the end id after them; null texts count as empty."""
         if not hasattr(self, "tokenizer"):
             self._load()
+        upto = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(texts), 0)))
+        cuts = [0, *(np.flatnonzero(np.diff(upto // _AT_ONCE)) + 1).tolist(), len(texts)]
+        return pa.concat_arrays([self._encode(texts[a:b]) for a, b in zip(cuts, cuts[1:])])
+
+    def _encode(self, texts: pa.Array) -> pa.Array:
         if len(self.pieces) > _KNOWN:
             self.words, self.pieces = {}, {}
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
