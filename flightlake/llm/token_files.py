@@ -31,7 +31,7 @@ _UNCUT = rf"{_SPACE}{_SPACE}(?:{_SPACE}|\z)|\x00"
 # A word of ASCII letters, with the signs that may stand around it.
 _PLAIN = re.compile(r"( ?)([A-Za-z]+)([.,]?)\Z")
 # Pieces kept with their ids in each worker.
-_KNOWN = 300_000
+_KNOWN = 500_000
 # Texts of so many bytes are encoded together, which bounds memory.
 _AT_ONCE = 2 << 20
 
@@ -85,7 +85,9 @@ class Encoder:
 
     def _encode(self, texts: pa.Array) -> pa.Array:
         if len(self.pieces) > _KNOWN:
-            self.words, self.pieces = {}, {}
+            self.pieces = {}
+        if len(self.words) > _KNOWN:
+            self.words = {}
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
         whole = pc.match_substring_regex(texts, _UNCUT)
         uncut = {i: self.tokenizer.encode(texts[i].as_py(), add_special_tokens=False).ids
