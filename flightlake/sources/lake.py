@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -53,14 +53,17 @@ def write_partitions(df: DataFrame, path: str, key: str, fmt: str = "parquet",
     """Replace the periods present in ``df`` and leave every other period alone.
 
     Empty input is refused: with dynamic overwrite it would silently leave the
-    old data in place, which hides a failed upstream step.
+    old data in place, which hides a failed upstream step. Rows are counted
+    while they are written, and rebalanced so that a period gets few files.
     """
-    if df.isEmpty():
-        raise EmptyPeriodError(f"refusing to write an empty frame to {path}")
-    (df.write.format(fmt).mode("overwrite")
+    written = Observation()
+    (df.hint("rebalance", key).observe(written, F.count(F.lit(1)).alias("rows"))
+     .write.format(fmt).mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .options(**options)
      .partitionBy(key).save(path))
+    if not written.get["rows"]:
+        raise EmptyPeriodError(f"nothing to write to {path}")
 
 
 def relative_name(path_col, depth: int = 4):
@@ -70,7 +73,8 @@ def relative_name(path_col, depth: int = 4):
     segments give the zone-relative name whatever the store's scheme.
     """
     pattern = r"((?:[^/]+/){%d}[^/]+)$" % (depth - 1)
-    return F.regexp_extract(path_col, pattern, 1)
+    # File URIs are encoded, except that a plus sign is itself.
+    return F.url_decode(F.replace(F.regexp_extract(path_col, pattern, 1), F.lit("+"), F.lit("%2B")))
 
 
 def read_whole_files(spark: SparkSession, root: str, key: str) -> DataFrame:

@@ -15,8 +15,8 @@ from flightlake.functions import REGISTRY_HEADER_NAME, snake_case
 
 BOM = "﻿"
 SEP = ";"
-# Split at separators followed by an even number of quotes, i.e. outside quoted fields.
-_SPLIT_OUTSIDE_QUOTES = ';(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# One field after a separator: quoted from its first to its last character, or up to the next separator.
+_FIELD = ';("(?:[^"]|"")*+"(?=;|$)|[^;]*)'
 
 # Header of a well-formed raw registry file once snake-cased, in file order.
 EXPECTED_HEADER = ["razão_social", "cnpj", "atividades_aéreas", "endereço_sede", "telefone",
@@ -30,7 +30,7 @@ RAW_REGISTRY_COLUMNS = ["legal_name", "tax_id", "activities", "address", "phone"
 
 def split_fields(line: Column) -> Column:
     """The line's fields in order, unquoted."""
-    raw = F.split(line, _SPLIT_OUTSIDE_QUOTES, -1)
+    raw = F.regexp_extract_all(F.concat(F.lit(SEP), line), F.lit(_FIELD), 1)
 
     def unquote(f):
         quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)

@@ -181,3 +181,60 @@ def test_load_summary_over_a_partitioned_lake(spark, sf001, scratch):
     assert len(rows) == 24
     assert sum(r.row_count for r in rows.values()) == stored.count()
     assert all(r.input_bytes > 0 and r.column_count == 15 for r in rows.values())
+
+
+def test_flight_files_of_each_shape_parse_in_linear_time(spark):
+    import json
+    import time
+    names = KEYS[:3]
+    n = 40_000
+    shapes = {
+        "records": [{k: f"{k}{i}" for k in names} for i in range(n)],
+        "columns": {k: [f"{k}{i}" for i in range(n)] for k in names},
+        "index": {k: {str(i): f"{k}{i}" for i in range(n)} for k in names}}
+    for shape, content in shapes.items():
+        docs = spark.createDataFrame([(shape, 202101, json.dumps(content))],
+                                     "file_name string, yearmonth int, content string")
+        began = time.monotonic()
+        rows = flight_json.parse_documents(docs).agg(
+            F.count(F.lit(1)).alias("n"), F.count_distinct("flight_number").alias("d"), F.count("status").alias("s")).first()
+        assert (rows.n, rows.d, rows.s) == (n, n, 0), shape
+        assert time.monotonic() - began < 30, shape
+
+
+def test_files_of_wrong_shape_are_invalid(spark):
+    wrong = ['{"a":"[1]"}', '{"a":"{x"}', "[null]", '[{"a":1}],"w":[1]', '["{x"]', '{"a":[1],"b":[1,2]}', '{"a":1}', "7", "",
+             '[{"a":1}', '{"a":[1],"b":{"0":1}}']
+    right = ['[{"a":1,"a":2}]', '{"a":[1,null]}', '{"a":{"0":null,"1":2},"b":{"1":3}}', "[]", "{}"]
+    docs = spark.createDataFrame([(t, 202101, t) for t in wrong + right], "file_name string, yearmonth int, content string")
+    found = {r.file_name for r in flight_json.validate_documents(docs).where("valid").collect()}
+    assert found == set(right)
+    counts = {r.source_file: r["count"] for r in flight_json.parse_documents(docs).groupBy("source_file").count().collect()}
+    assert counts == {right[0]: 1, right[1]: 2, right[2]: 2}
+
+
+def test_uneven_index_files_keep_values_in_their_rows(spark):
+    a, b = KEYS[0], KEYS[1]
+    text = f'{{"{a}":{{"0":"x","1":"y"}},"{b}":{{"1":"1"}}}}'
+    docs = spark.createDataFrame([("f", 202101, text)], "file_name string, yearmonth int, content string")
+    assert {(r.airline_icao, r.flight_number) for r in flight_json.parse_documents(docs).collect()} == {("x", None), ("y", "1")}
+
+
+def test_stray_quotes_do_not_merge_fields(spark):
+    lines = {'a"b;c': ['a"b', "c"], '"a;b";"c ""d""";': ["a;b", 'c "d"', ""], '"a"b;c': ['"a"b', "c"], "": [""]}
+    got = spark.createDataFrame([(k,) for k in lines], "line string").select(
+        "line", registry_text.split_fields(F.col("line")).alias("f")).collect()
+    assert {r.line: r.f for r in got} == lines
+
+
+def test_names_of_files_are_decoded(spark):
+    got = spark.sql("select 'file:/lake/raw/vra/yearmonth=202101/a%20b+c.json' as p").select(lake.relative_name(F.col("p"))).first()[0]
+    assert got == "raw/vra/yearmonth=202101/a b+c.json"
+
+
+def test_empty_period_writes_are_refused_and_leave_data(spark, scratch):
+    rows = spark.createDataFrame([(1, 202101)], "a int, yearmonth int")
+    lake.write_partitions(rows, f"{scratch}/t", "yearmonth")
+    with pytest.raises(lake.EmptyPeriodError):
+        lake.write_partitions(rows.where("a > 1"), f"{scratch}/t", "yearmonth")
+    assert spark.read.parquet(f"{scratch}/t").count() == 1
