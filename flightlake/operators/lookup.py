@@ -15,9 +15,11 @@ were joined onto the rows beforehand, for tests and for replaying archives.
 
 from __future__ import annotations
 
+import http.client
 import os
 import time
 import urllib.error
+import urllib.parse
 import urllib.request
 from collections.abc import Iterator
 
@@ -46,22 +48,19 @@ class HttpFetcher:
         self.retries = retries
 
     def __call__(self, row: dict):
-        request = urllib.request.Request(self.url_template.format(code=row["icao"]))
-        if self.credential_env:
-            token = os.environ.get(self.credential_env)
+        """One call; (None, None) when no answer came, whatever the reason."""
+        try:
+            code = urllib.parse.quote(row["icao"], safe="")
+            request = urllib.request.Request(self.url_template.format(code=code))
+            token = os.environ.get(self.credential_env) if self.credential_env else None
             if token:
                 request.add_header(self.header, token)
-        for attempt in range(self.retries + 1):
-            try:
-                with urllib.request.urlopen(request, timeout=self.timeout) as resp:
-                    return resp.status, resp.read().decode("utf-8", errors="replace")
-            except urllib.error.HTTPError as err:
-                return err.code, err.read().decode("utf-8", errors="replace")
-            except (urllib.error.URLError, TimeoutError):
-                if attempt == self.retries:
-                    return None, None
-                time.sleep(0.5 * (attempt + 1))
-        return None, None
+            with urllib.request.urlopen(request, timeout=self.timeout) as resp:
+                return resp.status, resp.read().decode("utf-8", errors="replace")
+        except urllib.error.HTTPError as err:
+            return err.code, err.read().decode("utf-8", errors="replace")
+        except (OSError, ValueError, http.client.HTTPException):
+            return None, None
 
 
 class RecordedFetcher:
@@ -85,11 +84,13 @@ def _paced_calls(fetch, interval: float):
         for batch in batches:
             out = {"icao": [], "http_status": [], "body": []}
             for row in batch.to_dict("records"):
-                wait = next_slot - time.monotonic()
-                if wait > 0:
-                    time.sleep(wait)
-                next_slot = max(next_slot, time.monotonic()) + interval
-                status, body = fetch(row)
+                # Calls that brought no answer are repeated, each in a time slot of its own.
+                for _ in range(1 + getattr(fetch, "retries", 0)):
+                    time.sleep(max(0.0, next_slot - time.monotonic()))
+                    next_slot = max(next_slot, time.monotonic()) + interval
+                    status, body = fetch(row)
+                    if status is not None:
+                        break
                 out["icao"].append(row["icao"])
                 out["http_status"].append(status)
                 out["body"].append(body)

@@ -10,7 +10,7 @@ import time
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
-from flightlake.operators.lookup import RecordedFetcher, classify, latest_answers, lookup_codes
+from flightlake.operators.lookup import HttpFetcher, RecordedFetcher, classify, latest_answers, lookup_codes
 
 
 # The fetcher below runs in Python workers, which cannot import this test module.
@@ -106,3 +106,14 @@ def test_http_fetcher_reads_answers_on_executors(spark, scratch):
     codes = spark.createDataFrame([("AAAA",), ("BBBB",)], "icao string")
     got = {r.icao: r.body for r in classify(lookup_codes(codes, fetch, 10.0, tasks=2)).collect()}
     assert got == {"AAAA": '{"name": "Campo A"}', "BBBB": None}
+
+
+def test_odd_codes_give_one_answer_row_each(spark, tmp_path):
+    (tmp_path / "A B.json").write_text('{"icao": "A B"}')
+    fetch = HttpFetcher(f"file://{tmp_path}/{{code}}.json", retries=1)
+    codes = spark.createDataFrame([("A B",), ("SABC ",), ("\u00c91",), ("a/b",)], "icao string")
+    began = time.monotonic()
+    got = {r.icao: r.body for r in lookup_codes(codes, fetch, max_rate=10, tasks=1).collect()}
+    assert got == {"A B": '{"icao": "A B"}', "SABC ": None, "\u00c91": None, "a/b": None}
+    # Seven calls, the repeated ones included, at ten a second.
+    assert time.monotonic() - began >= 0.6
