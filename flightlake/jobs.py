@@ -434,7 +434,11 @@ def cancellation_risk_model(spark, tables_dir):
 # Per-month reports and the catalog -----------------------------------------------------------
 
 def _write_by_month(df, out_dir):
-    lake.write_partitions(df, out_dir, "yearmonth")
+    """Write the report by month and read it back; no rows give an empty report."""
+    try:
+        lake.write_partitions(df, out_dir, "yearmonth")
+    except lake.EmptyPeriodError:
+        return df.sparkSession.createDataFrame([], df.schema)
     return df.sparkSession.read.parquet(out_dir).select(*df.columns)
 
 

@@ -10,6 +10,8 @@ round.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,8 +26,7 @@ def flown_edges(flown: DataFrame) -> DataFrame:
             .distinct())
 
 
-def connected_components(edges: DataFrame, checkpoint_every: int = 4,
-                         max_rounds: int = 10_000) -> DataFrame:
+def connected_components(edges: DataFrame, checkpoint_every: int = 4) -> DataFrame:
     """(icao, component, size): component is the smallest code reachable ignoring direction.
 
     Min-label propagation: every node starts with its own code and repeatedly
@@ -39,7 +40,7 @@ def connected_components(edges: DataFrame, checkpoint_every: int = 4,
     nodes = edges.select(F.col("src").alias("icao")).unionByName(
         edges.select(F.col("dst").alias("icao"))).distinct()
     labels = cut_lineage(nodes.select("icao", F.col("icao").alias("component")))
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         offers = (both.join(labels.withColumnRenamed("icao", "src"), "src")
                   .select(F.col("dst").alias("icao"), F.col("component").alias("offer")))
         best = offers.groupBy("icao").agg(F.min("offer").alias("offer"))
@@ -72,7 +73,7 @@ def hops_from(edges: DataFrame, hub: str, checkpoint_every: int = 4,
     edges = cut_lineage(edges.select("src", "dst").distinct())
     reached = spark.createDataFrame([(hub, 0)], "icao string, hops int")
     frontier = reached
-    for depth in range(1, max_rounds + 1):
+    for depth in count(1):
         nxt = (frontier.join(edges, frontier["icao"] == edges["src"])
                .select(F.col("dst").alias("icao")).distinct()
                .join(reached.select("icao"), "icao", "left_anti")

@@ -21,7 +21,7 @@ from flightlake.functions import (
 )
 from flightlake.operators.lookup import classify, lookup_codes
 from flightlake.session import cut_lineage
-from flightlake.sources.lake import write_partitions
+from flightlake.sources.lake import EmptyPeriodError, write_partitions
 
 DIRECTORY_COLUMNS = ["icao", "iata", "name", "county", "state", "yearmonthday"]
 
@@ -45,7 +45,10 @@ def rebuild_airport_codes(flights: DataFrame, run_time: str, out_dir: str) -> Da
     written partition is read back so callers see what is stored.
     """
     snapshot = airport_code_snapshot(flights, run_time)
-    write_partitions(snapshot, out_dir, "yearmonthday")
+    try:
+        write_partitions(snapshot, out_dir, "yearmonthday")
+    except EmptyPeriodError:  # no flight has a code
+        return snapshot.sparkSession.createDataFrame([], "icao string, yearmonthday int")
     run_day = snapshot.sparkSession.range(1).select(day_key(event_date(F.lit(run_time)))).first()[0]
     return (snapshot.sparkSession.read.parquet(out_dir)
             .where(F.col("yearmonthday") == run_day).select("icao", "yearmonthday"))
@@ -130,10 +133,8 @@ def enrich_new_airports(flights: DataFrame, directory: DataFrame, fetch, run_tim
         known = known.unionByName(existing.select("icao"))
     codes = unknown_codes(flights, known)
     run_day = spark.range(1).select(day_key(event_date(F.lit(run_time)))).first()[0]
-    empty = spark.createDataFrame([], ", ".join(f"{c} string" for c in DIRECTORY_COLUMNS[:-1])
-                                  + ", yearmonthday int")
     if codes.isEmpty():
-        return EnrichmentResult(empty, spark.createDataFrame([], "icao string, reason string"), 0)
+        return EnrichmentResult(directory_rows(spark, lake_dir).limit(0), spark.createDataFrame([], "icao string, reason string"), 0)
     context = codes if prepare is None else prepare(codes)
     answers = lookup_unknown_codes(context, fetch, max_rate)
     failures = answers.where(~F.col("ok")).select("icao", "reason")
@@ -150,6 +151,13 @@ def enrich_new_airports(flights: DataFrame, directory: DataFrame, fetch, run_tim
     return EnrichmentResult(new_rows, failures, looked_up)
 
 
+def directory_rows(spark, lake_dir: str) -> DataFrame:
+    """The airports that lookups have added to the lake; no rows before the first one."""
+    rows = _existing(spark, f"{lake_dir}/airports")
+    return rows if rows is not None else spark.createDataFrame(
+        [], ", ".join(f"{c} string" for c in DIRECTORY_COLUMNS[:-1]) + ", yearmonthday int")
+
+
 def _existing(spark, path):
     try:
         return spark.read.parquet(path)
