@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from flightlake import tables as T
 from flightlake.functions import airport_fields, response_ok, response_reason
-from flightlake.operators import counts, dimensions, flights as fl, graph, model, sketches
+from flightlake.operators import counts, dimensions, flights as fl, graph, model, sketches, trends
 from flightlake.operators.lookup import RecordedFetcher, latest_answers
 from flightlake.plans import curation, discovery, events, reports
 from flightlake.session import scratch_dir
@@ -431,6 +431,21 @@ def cancellation_risk_model(spark, tables_dir):
     return model.cancellation_risk(_flights(spark, tables_dir))
 
 
+def route_service_periods(spark, tables_dir):
+    """When each airline started, paused, resumed and stopped flying each route."""
+    return trends.route_service_periods(_flights(spark, tables_dir))
+
+
+def route_schedule_changes(spark, tables_dir):
+    """Per route and month, how many flights were corrected in times or status."""
+    return trends.route_schedule_changes(T.read_table(spark, tables_dir, T.FLIGHT_DELIVERIES))
+
+
+def airport_peak_hours(spark, tables_dir):
+    """Each airport's busiest 60 minutes ever flown."""
+    return trends.airport_peak_hours(_flights(spark, tables_dir))
+
+
 # Per-month reports and the catalog -----------------------------------------------------------
 
 def _write_by_month(df, out_dir):

@@ -11,6 +11,7 @@ REGISTRY_FILES = "registry_files"
 AIRPORT_DIRECTORY = "airport_directory"
 LOOKUP_RESPONSES = "lookup_responses"
 TRIGGER_EVENTS = "trigger_events"
+FLIGHT_DELIVERIES = "flight_deliveries"
 
 # Column order of the curated flight table.
 FLIGHT_COLUMNS = [

@@ -10,7 +10,7 @@ import os
 import duckdb
 
 LAKE_TABLES = ["flight_records", "flight_documents", "airline_registry", "registry_files",
-               "airport_directory", "lookup_responses", "trigger_events"]
+               "airport_directory", "lookup_responses", "trigger_events", "flight_deliveries"]
 
 
 def data_root() -> str:
