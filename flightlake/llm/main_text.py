@@ -20,7 +20,7 @@ from flightlake.llm.boosted_trees import BoostedTrees
 from flightlake.llm.store import Shared
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-HIDDEN = frozenset("script style noscript template head title svg iframe object canvas select textarea "
+HIDDEN = frozenset("script style noscript template head title svg iframe object canvas select textarea label "
                    "button option".split())
 BLOCKS = frozenset(
     "html body address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure "
@@ -203,7 +203,7 @@ def _blocks(elements: list[_Element], kept: list[bool]) -> list[str]:
 class MainText:
     """A trained model that extracts main text."""
 
-    def __init__(self, pages: int = 400, seed: int = 0):
+    def __init__(self, pages: int = 800, seed: int = 0):
         """Train on ``pages`` made-up pages in which the main text is known."""
         made = random.Random(seed)
         rows, target = [], []
@@ -252,7 +252,9 @@ def _made_page(made: random.Random) -> str:
         return made.choice(('class="{}"', 'id="{}"')).format(made.choice(words.split()))
 
     def paragraphs(low, high, longest, mark=""):
-        return "".join(f"<p>{text(1, longest, mark)}" + made.choice(("</p>", "", "<br>"))
+        return "".join(f"<p>{text(1, longest, mark)}"
+                       + (f' <a href="/">{text(1, 5, mark)}</a>, {text(1, 9, mark)}' if made.random() < 0.25 else "")
+                       + made.choice(("</p>", "", "<br>"))
                        for _ in range(made.randint(low, high)))
 
     def chrome():
