@@ -15,7 +15,7 @@ from flightlake import tables as T
 from flightlake.functions import airport_fields, response_ok, response_reason
 from flightlake.operators import counts, dimensions, flights as fl, graph, model, sketches, trends
 from flightlake.operators.lookup import RecordedFetcher, latest_answers
-from flightlake.plans import curation, discovery, events, reports
+from flightlake.plans import curation, discovery, events, flight_tables, reports
 from flightlake.session import scratch_dir
 from flightlake.sources import catalog, lake
 from flightlake.sources.flight_json import validate_documents
@@ -243,7 +243,7 @@ def read_flight_history(spark, tables_dir):
 
 
 def _newest_month(spark, tables_dir) -> int:
-    return lake.latest_period(_flights(spark, tables_dir), "yearmonth")
+    return lake.newest_period(spark, T.table_path(tables_dir, T.FLIGHT_RECORDS), "yearmonth")
 
 
 def scan_flight_month(spark, tables_dir, yearmonth: int | None = None):
@@ -253,8 +253,8 @@ def scan_flight_month(spark, tables_dir, yearmonth: int | None = None):
 
 
 def scan_latest_flight_month(spark, tables_dir):
-    """All rows of the newest month by month key."""
-    return lake.scan_latest_partition(_flights(spark, tables_dir), "yearmonth")
+    """All rows of the newest month by month key; only that month's files are read."""
+    return _flights(spark, tables_dir).where(F.col("yearmonth") == F.lit(_newest_month(spark, tables_dir)))
 
 
 def preview_flight_month(spark, tables_dir, yearmonth: int | None = None):
@@ -296,6 +296,19 @@ def rewrite_flight_months(spark, tables_dir, months: list[int] | None = None,
     return curation.rewrite_months(flights, out_dir or scratch_dir(spark, "flights"), months)
 
 
+def apply_flight_corrections(spark, tables_dir, history_dir: str | None = None):
+    """Merge delivered and corrected records into the flight history, one row per record."""
+    return flight_tables.apply_corrections(T.read_table(spark, tables_dir, T.FLIGHT_DELIVERIES),
+                                           history_dir or scratch_dir(spark, "flight-history"))
+
+
+def publish_flight_mart(spark, tables_dir, out_dir: str | None = None):
+    """One wide row per flight with airline and airport names, written by month."""
+    mart = flight_tables.flight_mart(_flights(spark, tables_dir), _registry(spark, tables_dir),
+                                     _directory(spark, tables_dir))
+    return _write_by_month(mart, out_dir or scratch_dir(spark, "flight-mart"))
+
+
 # Registry files, exports and events --------------------------------------------------------
 
 def snake_case_registry_headers(spark, tables_dir):

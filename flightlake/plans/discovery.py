@@ -21,7 +21,7 @@ from flightlake.functions import (
 )
 from flightlake.operators.lookup import classify, lookup_codes
 from flightlake.session import cut_lineage
-from flightlake.sources.lake import EmptyPeriodError, write_partitions
+from flightlake.sources.lake import EmptyPeriodError, existing_table, write_partitions
 
 DIRECTORY_COLUMNS = ["icao", "iata", "name", "county", "state", "yearmonthday"]
 
@@ -128,7 +128,7 @@ def enrich_new_airports(flights: DataFrame, directory: DataFrame, fetch, run_tim
         flights = flights.where(F.col("yearmonth") == F.lit(newest))
     airports_dir = f"{lake_dir}/airports"
     known = directory.select("icao")
-    existing = _existing(spark, airports_dir)
+    existing = existing_table(spark, airports_dir)
     if existing is not None:
         known = known.unionByName(existing.select("icao"))
     codes = unknown_codes(flights, known)
@@ -153,20 +153,11 @@ def enrich_new_airports(flights: DataFrame, directory: DataFrame, fetch, run_tim
 
 def directory_rows(spark, lake_dir: str) -> DataFrame:
     """The airports that lookups have added to the lake; no rows before the first one."""
-    rows = _existing(spark, f"{lake_dir}/airports")
+    rows = existing_table(spark, f"{lake_dir}/airports")
     return rows if rows is not None else spark.createDataFrame(
         [], ", ".join(f"{c} string" for c in DIRECTORY_COLUMNS[:-1]) + ", yearmonthday int")
 
 
-def _existing(spark, path):
-    try:
-        return spark.read.parquet(path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
-
-
 # Reference statements for DuckDB over the raw tables.
 _GOOD_BODY_SQL = """(CASE WHEN body IS NULL THEN false WHEN NOT json_valid(body) THEN false
   WHEN json_type(body) <> 'OBJECT' THEN false

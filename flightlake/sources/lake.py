@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,6 +49,26 @@ def scan_latest_partition(df: DataFrame, key: str) -> DataFrame:
     return df.where(F.col(key) == F.lit(newest))
 
 
+def newest_period(spark: SparkSession, root: str, key: str):
+    """The largest partition key of a dataset in folders, from their names alone.
+
+    A dataset that isn't partitioned by ``key`` has that column read instead.
+    """
+    # Without the content column this format lists the files and opens none.
+    files = spark.read.format("binaryFile").load(root)
+    return latest_period(files if key in files.columns else spark.read.parquet(root), key)
+
+
+def existing_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table under ``path``, or None where nothing was written yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def write_partitions(df: DataFrame, path: str, key: str, fmt: str = "parquet",
                      **options) -> None:
     """Replace the periods present in ``df`` and leave every other period alone.
