@@ -1,6 +1,7 @@
 """Run one job from the command line and show its result.
 
     python -m flightlake top_route_per_airline /path/to/tables [--rows 20] [--master local[*]]
+    python -m flightlake curate_flights /path/to/lake --run-time 2022-02-01T06:00:00Z
     python -m flightlake --list
 """
 
@@ -22,7 +23,8 @@ def job_names() -> list[str]:
 def main(argv=None) -> int:
     parser = argparse.ArgumentParser(prog="python -m flightlake", description=__doc__.split("\n")[0])
     parser.add_argument("job", nargs="?", help="job name (see --list)")
-    parser.add_argument("tables_dir", nargs="?", help="folder holding the Parquet tables")
+    parser.add_argument("tables_dir", nargs="?", help="folder holding the Parquet tables, or the lake for curation jobs")
+    parser.add_argument("--run-time", help="run as if started at this ISO time (jobs that work on a period)")
     parser.add_argument("--rows", type=int, default=20, help="rows to show")
     parser.add_argument("--master", default="local[*]", help="Spark master")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
@@ -34,8 +36,11 @@ def main(argv=None) -> int:
         return 0
     if args.job not in job_names() or not args.tables_dir:
         parser.error("give a job from --list and the tables folder")
+    job = getattr(jobs, args.job)
+    if args.run_time and "run_time" not in inspect.signature(job).parameters:
+        parser.error(f"{args.job} takes no run time")
     spark = build_session(args.master)
-    result = getattr(jobs, args.job)(spark, args.tables_dir)
+    result = job(spark, args.tables_dir, **({"run_time": args.run_time} if args.run_time else {}))
     result.show(args.rows, truncate=60)
     return 0
 

@@ -8,6 +8,8 @@ shared checkpoint folder.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from flightlake.session import scratch_dir
 from flightlake.sources import catalog, lake
 from flightlake.sources.flight_json import validate_documents
 from flightlake.sources.registry_text import header_names
+from flightlake.streaming import flights as streams
 
 # At most this many lookup calls per second across the whole job.
 LOOKUP_MAX_RATE = 10.0
@@ -39,19 +42,23 @@ def _directory(spark, tables_dir):
 
 # Reports ---------------------------------------------------------------------------------
 
+def _publish(spark, tables_dir, name: str) -> None:
+    files = [f"parquet.`{T.table_path(tables_dir, t)}`" for t in (T.FLIGHT_RECORDS, T.AIRLINE_REGISTRY, T.AIRPORT_DIRECTORY)]
+    reports.publish_report(spark, name, files[0], reports.raw_airline_names(files[1]), files[2])
+
+
 def top_route_per_airline(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each airline's most-flown flight-number route, with names; published as a view."""
-    df = reports.top_route_per_airline(_flights(spark, tables_dir), _registry(spark, tables_dir),
-                                       _directory(spark, tables_dir))
-    return reports.publish_report(df, "top_route_per_airline")
+    """Each airline's most-flown flight-number route, with names; published as a catalog view."""
+    _publish(spark, tables_dir, "top_route_per_airline")
+    return reports.top_route_per_airline(_flights(spark, tables_dir), _registry(spark, tables_dir),
+                                         _directory(spark, tables_dir))
 
 
 def leading_airline_per_airport(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each airport's leading airline by movements, with names; published as a view."""
-    df = reports.leading_airline_per_airport(_flights(spark, tables_dir),
-                                             _registry(spark, tables_dir),
-                                             _directory(spark, tables_dir))
-    return reports.publish_report(df, "leading_airline_per_airport")
+    """Each airport's leading airline by movements, with names; published as a catalog view."""
+    _publish(spark, tables_dir, "leading_airline_per_airport")
+    return reports.leading_airline_per_airport(_flights(spark, tables_dir), _registry(spark, tables_dir),
+                                               _directory(spark, tables_dir))
 
 
 # Flight table ----------------------------------------------------------------------------
@@ -485,30 +492,44 @@ def leading_airline_per_airport_per_month(spark, tables_dir, out_dir: str | None
     return _write_by_month(df, out_dir or scratch_dir(spark, "leading-airline-by-month"))
 
 
-def register_lake_tables(spark, tables_dir, lake_dir: str | None = None):
-    """Curate the tables into a lake folder, declare them, recover partitions, publish views.
+def register_lake_tables(spark, tables_dir, lake_dir: str | None = None, database: str = "default"):
+    """Declare a lake's curated tables, add their partitions and publish the report views.
 
-    Returns one row per registered table or view with its row count.
+    Without ``lake_dir`` the tables are first written to a new lake, which gets a database of
+    its own, so tables declared before stay as they are. Returns one row per table or view.
     """
-    root = lake_dir or scratch_dir(spark, "catalog")
-    flights_dir, airlines_dir, airports_dir = (f"{root}/CURATED/vra", f"{root}/CURATED/air_cia",
-                                               f"{root}/CURATED/airports")
-    lake.write_partitions(_flights(spark, tables_dir).select(
-        *[c for c in T.FLIGHT_COLUMNS if c != "yearmonth"], "yearmonth"), flights_dir, "yearmonth")
-    lake.write_partitions(dimensions.clean_registry(_registry(spark, tables_dir)), airlines_dir,
-                          "yearmonthday", fmt="csv", **curation.CSV_OPTIONS)
-    lake.write_partitions(_directory(spark, tables_dir), airports_dir, "yearmonthday", fmt="csv",
-                          **curation.CSV_OPTIONS)
-    csv_opts = {k: v for k, v in curation.CSV_OPTIONS.items() if k != "encoding"}
-    catalog.register_external_table(spark, "curated_flights", catalog.CURATED_FLIGHTS_DDL,
-                                    flights_dir, "yearmonth", replace=True)
-    catalog.register_external_table(spark, "curated_airlines", catalog.CURATED_AIRLINES_DDL,
-                                    airlines_dir, "yearmonthday", "csv", csv_opts, replace=True)
-    catalog.register_external_table(spark, "curated_airports", catalog.CURATED_AIRPORTS_DDL,
-                                    airports_dir, "yearmonthday", "csv", csv_opts, replace=True)
-    catalog.publish_report_views(spark, "curated_flights", "curated_airlines", "curated_airports")
-    names = ["curated_flights", "curated_airlines", "curated_airports",
-             "top_route_per_airline", "leading_airline_per_airport"]
-    rows = [(n, "view" if n.startswith(("top_", "leading_")) else "table",
-             spark.table(n).count()) for n in names]
-    return spark.createDataFrame(rows, "name string, kind string, row_count long")
+    if lake_dir is None:
+        lake_dir = scratch_dir(spark, "catalog")
+        database = lake_dir.rsplit("/", 1)[1].replace("-", "_")
+        for rows, folder, key, fmt, options in (
+                (_flights(spark, tables_dir), catalog.CURATED_FLIGHTS, "yearmonth", "parquet", {}),
+                (dimensions.clean_registry(_registry(spark, tables_dir)), catalog.CURATED_AIRLINES,
+                 "yearmonthday", "csv", curation.CSV_OPTIONS),
+                (_directory(spark, tables_dir).select(*discovery.DIRECTORY_COLUMNS), catalog.CURATED_AIRPORTS,
+                 "yearmonthday", "csv", curation.CSV_OPTIONS)):
+            lake.write_partitions(rows, f"{lake_dir}/{folder}", key, fmt=fmt, **options)
+    return catalog.register_lake(spark, lake_dir, curation.CSV_OPTIONS, database)
+
+
+# Raw files of a lake, in RAW/vra and RAW/air_cia, to its curated tables ---------------------------
+
+def _run_time(run_time: str | None) -> str:
+    return run_time or dt.datetime.now(dt.timezone.utc).isoformat(timespec="seconds")
+
+
+def curate_flights(spark, lake_dir, run_time: str | None = None):
+    """Curate the raw flight files of the month before ``run_time`` (now by default)."""
+    files = lake.read_whole_files(spark, f"{lake_dir}/RAW/vra", "yearmonth")
+    return curation.curate_flights(files, _run_time(run_time), f"{lake_dir}/{catalog.CURATED_FLIGHTS}")[0]
+
+
+def curate_airlines(spark, lake_dir, run_time: str | None = None):
+    """Curate the raw registry file of the day before ``run_time`` (now by default)."""
+    files = lake.read_whole_files(spark, f"{lake_dir}/RAW/air_cia", "yearmonthday")
+    return curation.curate_airlines(files, _run_time(run_time), f"{lake_dir}/{catalog.CURATED_AIRLINES}")[0]
+
+
+def stream_curate_flights(spark, lake_dir):
+    """Curate the raw flight files that landed since the last run, once each."""
+    return streams.stream_curate_flights(spark, f"{lake_dir}/RAW/vra", f"{lake_dir}/STREAMED/vra",
+                                         f"{lake_dir}/STREAMED/vra_quarantine", f"{lake_dir}/checkpoints/vra")

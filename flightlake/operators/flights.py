@@ -299,13 +299,12 @@ ORDER BY position LIMIT 5
 LATE_DEPARTURE_MINUTES = 15
 
 
-def punctuality(flown: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def punctuality(flown: DataFrame) -> DataFrame:
     """Per airline and month: median and 90th-percentile delays of flown flights, in minutes.
 
-    Only flights with both a scheduled and an actual time count. Quantiles come
-    from ``percentile_approx`` summaries (rank error at most 1/accuracy), which
-    combine map-side, so an airline with a third of the flights never sends all
-    its delays to one task. ``late_share`` is the share of departures at least
+    Only flights with both a scheduled and an actual time count. Flights are first counted per
+    pair of delays, which combines map-side, so quantiles are exact and sort few rows however
+    many flights an airline has. ``late_share`` is the share of departures at least
     ``LATE_DEPARTURE_MINUTES`` late.
     """
     dep = (F.unix_seconds("actual_departure") - F.unix_seconds("scheduled_departure")) / 60.0
@@ -313,12 +312,13 @@ def punctuality(flown: DataFrame, accuracy: int = 10_000) -> DataFrame:
     timed = flown.where(F.col("airline_icao").isNotNull() & (F.col("airline_icao") != "")
                         & F.col("scheduled_departure").isNotNull()
                         & F.col("actual_departure").isNotNull())
+    delays = (timed.groupBy("airline_icao", "yearmonth", dep.alias("_d"), arr.alias("_a"))
+              .agg(F.count(F.lit(1)).alias("_n")))
     q = F.array(F.lit(0.5), F.lit(0.9))
-    out = (timed.groupBy("airline_icao", "yearmonth")
-           .agg(F.count(F.lit(1)).alias("flights"),
-                F.percentile_approx(dep, q, accuracy).alias("_dep"),
-                F.percentile_approx(arr, q, accuracy).alias("_arr"),
-                F.avg((dep >= LATE_DEPARTURE_MINUTES).cast("double")).alias("late_share")))
+    late = F.sum(F.when(F.col("_d") >= LATE_DEPARTURE_MINUTES, F.col("_n")).otherwise(0))
+    out = (delays.groupBy("airline_icao", "yearmonth")
+           .agg(F.sum("_n").alias("flights"), F.percentile("_d", q, F.col("_n")).alias("_dep"),
+                F.percentile("_a", q, F.col("_n")).alias("_arr"), (late / F.sum("_n")).alias("late_share")))
     return out.select("airline_icao", "yearmonth", "flights",
                       F.col("_dep")[0].alias("median_departure_delay"),
                       F.col("_dep")[1].alias("p90_departure_delay"),

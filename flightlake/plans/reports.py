@@ -14,7 +14,7 @@ dimensions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlake.operators.counts import (
@@ -80,57 +80,67 @@ def route_counts(flights: DataFrame) -> DataFrame:
     return count_flights_by_route(filter_flown(flights))
 
 
-def publish_report(df: DataFrame, name: str) -> DataFrame:
-    """Publish a report as a named view, replaced on every run, and return it."""
-    df.createOrReplaceTempView(name)
-    return df.sparkSession.table(name)
+def raw_airline_names(registry: str) -> str:
+    """SQL for (icao, legal_name) of a raw registry, whose codes are still combined."""
+    return f"""(SELECT DISTINCT nullif(split_part(icao_iata, ' ', 1), '') AS icao, legal_name
+   FROM {registry} WHERE legal_name IS DISTINCT FROM 'Razão Social')"""
 
 
-# Reference statement of the top-route report, for DuckDB over the raw tables.
-TOP_ROUTE_PER_AIRLINE_SQL = """
-WITH flown AS (
-  SELECT airline_icao, flight_number, origin_icao, dest_icao
-  FROM flight_records WHERE status = 'REALIZADO'),
-grouped AS (
+def top_route_sql(flights: str, names: str, directory: str) -> str:
+    """The top-route report as a statement over the given relations, for Spark and DuckDB."""
+    return f"""
+WITH counts AS (
   SELECT airline_icao, flight_number, origin_icao, dest_icao, count(flight_number) AS n
-  FROM flown GROUP BY airline_icao, flight_number, origin_icao, dest_icao),
-counts AS (
-  SELECT *, rank() OVER (PARTITION BY airline_icao ORDER BY n DESC) AS rk FROM grouped),
-registry AS (
-  SELECT nullif(split_part(icao_iata, ' ', 1), '') AS icao, legal_name
-  FROM airline_registry WHERE legal_name IS DISTINCT FROM 'Razão Social')
+  FROM {flights} WHERE status = 'REALIZADO'
+  GROUP BY airline_icao, flight_number, origin_icao, dest_icao),
+ranked AS (SELECT *, rank() OVER (PARTITION BY airline_icao ORDER BY n DESC) AS rk FROM counts),
+airports AS (SELECT DISTINCT icao, name, state FROM {directory})
 SELECT DISTINCT r.legal_name AS airline_name, c.origin_icao, o.name AS origin_name,
        o.state AS origin_state, c.dest_icao, d.name AS dest_name, d.state AS dest_state
-FROM counts c
-LEFT JOIN registry r ON c.airline_icao = r.icao
-LEFT JOIN airport_directory o ON c.origin_icao = o.icao
-LEFT JOIN airport_directory d ON c.dest_icao = d.icao
+FROM ranked c
+LEFT JOIN {names} r ON c.airline_icao = r.icao
+LEFT JOIN airports o ON c.origin_icao = o.icao
+LEFT JOIN airports d ON c.dest_icao = d.icao
 WHERE c.rk = 1
 """
 
-# Reference statement of the leading-airline report, written with two aggregates and a join.
-LEADING_AIRLINE_PER_AIRPORT_SQL = """
-WITH flown AS (SELECT * FROM flight_records WHERE status = 'REALIZADO'),
+
+def leading_airline_sql(flights: str, names: str, directory: str) -> str:
+    """The leading-airline report as such a statement, with two aggregates and a join."""
+    return f"""
+WITH flown AS (SELECT airline_icao, origin_icao, dest_icao FROM {flights} WHERE status = 'REALIZADO'),
 dep AS (SELECT origin_icao AS airport, airline_icao AS airline, count(airline_icao) AS departures
-        FROM flown GROUP BY ALL),
+        FROM flown GROUP BY origin_icao, airline_icao),
 arr AS (SELECT dest_icao AS airport, airline_icao AS airline, count(airline_icao) AS arrivals
-        FROM flown GROUP BY ALL),
+        FROM flown GROUP BY dest_icao, airline_icao),
 pairs AS (
   SELECT dep.airport, dep.airline, dep.departures, arr.arrivals,
          dep.departures + arr.arrivals AS total,
          rank() OVER (PARTITION BY dep.airport ORDER BY dep.departures + arr.arrivals DESC NULLS LAST) AS rk
-  FROM dep LEFT JOIN arr ON dep.airport = arr.airport AND dep.airline = arr.airline),
-registry AS (
-  SELECT nullif(split_part(icao_iata, ' ', 1), '') AS icao, legal_name
-  FROM airline_registry WHERE legal_name IS DISTINCT FROM 'Razão Social')
+  FROM dep LEFT JOIN arr ON dep.airport = arr.airport AND dep.airline = arr.airline)
 SELECT DISTINCT a.name AS airport_name, p.airport AS airport_icao, r.legal_name AS airline_name,
        p.departures, p.arrivals, p.total AS total_movements
 FROM pairs p
-LEFT JOIN airport_directory a ON p.airport = a.icao
-LEFT JOIN registry r ON p.airline = r.icao
+LEFT JOIN (SELECT DISTINCT icao, name FROM {directory}) a ON p.airport = a.icao
+LEFT JOIN {names} r ON p.airline = r.icao
 WHERE p.rk = 1
 """
 
+
+REPORT_SQL = {"top_route_per_airline": top_route_sql, "leading_airline_per_airport": leading_airline_sql}
+
+
+def publish_report(spark: SparkSession, name: str, flights: str, names: str, directory: str,
+                   database: str = "default") -> None:
+    """Create or replace a report as a catalog view, which later sessions can read."""
+    spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {REPORT_SQL[name](flights, names, directory)}")
+
+
+# Reference statements for DuckDB over the raw tables.
+TOP_ROUTE_PER_AIRLINE_SQL = top_route_sql("flight_records", raw_airline_names("airline_registry"), "airport_directory")
+LEADING_AIRLINE_PER_AIRPORT_SQL = leading_airline_sql("flight_records", raw_airline_names("airline_registry"),
+                                                      "airport_directory")
+
 TOP_ROUTE_PER_AIRLINE_PER_MONTH_SQL = """
 WITH flown AS (
   SELECT yearmonth, airline_icao, flight_number, origin_icao, dest_icao

@@ -11,12 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from flightlake.operators.dimensions import SPLIT_AIRLINE_CODES_SQL
 from flightlake.plans import reports
 
-CURATED_FLIGHTS_DDL = ("airline_icao string, flight_number string, authorization_code string, "
-                       "line_type string, origin_icao string, dest_icao string, "
-                       "scheduled_departure timestamp, actual_departure timestamp, "
-                       "scheduled_arrival timestamp, actual_arrival timestamp, status string, "
-                       "justification_code string, source_file string, arrived_at timestamp, "
-                       "yearmonth int")
 CURATED_AIRLINES_DDL = ("legal_name string, tax_id string, activities string, address string, "
                         "phone string, email string, permit string, permit_date string, "
                         "permit_expiry string, icao string, iata string, yearmonthday int")
@@ -24,33 +18,44 @@ CURATED_AIRPORTS_DDL = ("icao string, iata string, name string, county string, s
                         "yearmonthday int")
 
 
-def register_external_table(spark: SparkSession, name: str, ddl: str, location: str, key: str,
-                            fmt: str = "parquet", options: dict | None = None,
-                            replace: bool = False) -> DataFrame:
-    """Declare a partitioned table over ``location`` (if absent) and recover its partitions."""
-    if replace:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-    opts = ""
-    if options:
-        opts = "OPTIONS (" + ", ".join(f"'{k}' '{v}'" for k, v in options.items()) + ")"
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING {fmt} {opts} "
-              f"PARTITIONED BY ({key}) LOCATION '{location}'")
+# Where a lake keeps its curated tables.
+CURATED_FLIGHTS, CURATED_AIRLINES, CURATED_AIRPORTS = "CURATED/vra", "CURATED/air_cia", "CURATED/airports"
+
+
+def register_external_table(spark: SparkSession, name: str, location: str, fmt: str = "parquet",
+                            ddl: str | None = None, key: str | None = None, options: dict | None = None) -> DataFrame:
+    """Declare a partitioned table over ``location`` if absent, and add the partitions found there.
+
+    An existing table of that name is never dropped or moved. Without ``ddl`` the files give
+    the columns and the folders the partition key.
+    """
+    opts = "OPTIONS (" + ", ".join(f"'{k}' '{v}'" for k, v in options.items()) + ")" if options else ""
+    columns, parts = (f"({ddl})", f"PARTITIONED BY ({key})") if ddl else ("", "")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {columns} USING {fmt} {opts} {parts} LOCATION '{location}'")
     spark.catalog.recoverPartitions(name)
     return spark.table(name)
 
 
-def publish_report_views(spark: SparkSession, flights: str, airlines: str, airports: str) -> None:
-    """Create or replace the two report views over the registered tables.
+def register_lake(spark: SparkSession, lake_dir: str, csv_options: dict, database: str = "default") -> DataFrame:
+    """Declare the curated tables of a lake and publish both reports over them as views.
 
-    The registry table is curated (codes split, stray headers dropped).
+    Returns one row per table or view with its row count.
     """
-    registry = spark.table(airlines)
-    flight_rows = spark.table(flights)
-    directory = spark.table(airports)
-    reports.publish_report(reports.top_route_per_airline(flight_rows, registry, directory),
-                           "top_route_per_airline")
-    reports.publish_report(reports.leading_airline_per_airport(flight_rows, registry, directory),
-                           "leading_airline_per_airport")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    flights, airlines, airports = (f"{database}.curated_{n}" for n in ("flights", "airlines", "airports"))
+    # The table's own options have no say in the encoding, which is UTF-8 anyway.
+    options = {k: v for k, v in csv_options.items() if k != "encoding"}
+    register_external_table(spark, flights, f"{lake_dir}/{CURATED_FLIGHTS}")
+    register_external_table(spark, airlines, f"{lake_dir}/{CURATED_AIRLINES}", "csv", CURATED_AIRLINES_DDL,
+                            "yearmonthday", options)
+    register_external_table(spark, airports, f"{lake_dir}/{CURATED_AIRPORTS}", "csv", CURATED_AIRPORTS_DDL,
+                            "yearmonthday", options)
+    names = f"(SELECT DISTINCT icao, legal_name FROM {airlines})"
+    for report in reports.REPORT_SQL:
+        reports.publish_report(spark, report, flights, names, airports, database)
+    kinds = [(t.split(".")[1], "table") for t in (flights, airlines, airports)] + [(r, "view") for r in reports.REPORT_SQL]
+    return spark.createDataFrame([(n, kind, spark.table(f"{database}.{n}").count()) for n, kind in kinds],
+                                 "name string, kind string, row_count long")
 
 
 def _count(sql: str) -> str:

@@ -70,8 +70,8 @@ def existing_table(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def write_partitions(df: DataFrame, path: str, key: str, fmt: str = "parquet",
-                     **options) -> None:
-    """Replace the periods present in ``df`` and leave every other period alone.
+                     **options) -> int:
+    """Replace the periods present in ``df``, leave every other period alone, and count the rows.
 
     Empty input is refused: with dynamic overwrite it would silently leave the
     old data in place, which hides a failed upstream step. Rows are counted
@@ -85,6 +85,7 @@ def write_partitions(df: DataFrame, path: str, key: str, fmt: str = "parquet",
      .partitionBy(key).save(path))
     if not written.get["rows"]:
         raise EmptyPeriodError(f"nothing to write to {path}")
+    return written.get["rows"]
 
 
 def relative_name(path_col, depth: int = 4):
