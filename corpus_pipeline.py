@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlake.llm import contamination, jobs, language_id, mixing, sharding, simhash
-from flightlake.llm.store import written
+from flightlake.llm.store import numbered, written
 from flightlake.tables import read_table
 
 
@@ -22,10 +22,15 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of each group of near duplicates, the document with the smallest id."""
-    groups = simhash.near_duplicates(docs, jobs.SHINGLE_WORDS, jobs.FINGERPRINT_BITS)
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """Of each group of near duplicates, one row: that with the smallest id, null ids last."""
+    rows = numbered(docs, "__row")
+    # Ids may repeat or be null, so the row number settles which row stays.
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "__row")
+    groups = simhash.near_duplicates(rows.withColumn("__place", place), jobs.SHINGLE_WORDS,
+                                     jobs.FINGERPRINT_BITS, key="__place")
+    kept = (groups.where(F.col("__place.__row") == F.col("component_id.__row"))
+            .select(F.col("__place.__row").alias("__row")))
+    return rows.join(kept, "__row", "left_semi").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

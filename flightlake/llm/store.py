@@ -6,6 +6,7 @@ import pickle
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flightlake.session import scratch_dir
 
@@ -21,6 +22,15 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame, into: str) -> DataFrame:
+    """``df`` with a number of its own for each row in the new column ``into``.
+
+    Keys of a table may repeat or be null; these numbers never do. They are written with the
+    rows, so that every later read sees the same ones.
+    """
+    return written(df.withColumn(into, F.monotonically_increasing_id()), "numbered")
+
+
 class Shared:
     """An object broadcast to the Python workers, each of which loads it once and keeps it.
 
