@@ -41,7 +41,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The sources mixed by weight: each document as often as the mix takes it."""
-    return mixing.repeated(docs, mixing.mix(docs, jobs.SOURCE_WEIGHTS))
+    # Ids may repeat or be null, so each row finds its own copies by number.
+    rows = numbered(docs, "__row")
+    mixed = mixing.mix(rows, jobs.SOURCE_WEIGHTS, keep=("__row",))
+    return mixing.repeated(rows, mixed, key="__row").select(*docs.columns)
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -60,16 +60,17 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (1, 2, 3),
 
 
 def mix(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), seed: int = 7,
-        key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per document: ``key``, source, size, source_size, target, copies and taken.
+        key: str = "doc_id", text: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per document: ``key``, ``keep``, source, size, source_size, target, copies and taken.
 
     ``copies`` (0 to ``MAX_COPIES``) says how often the mix takes the document, and ``taken``
     is copies * size. The words taken from a source differ from its target by at most half of
     the one document at the cut. Documents without words are taken as often as the whole part
     says, and add nothing. Draws depend on the key, the size and ``seed`` only, so reruns agree.
-    Repeated keys are sampled together. ``docs`` needs ``key``, ``source`` and ``text``.
+    Repeated keys are sampled together; a row number in ``keep`` tells their rows apart.
+    ``docs`` needs ``key``, ``keep``, ``source`` and ``text``.
     """
-    sized = written(docs.select(key, "source", word_count(F.col(text)).alias("size")), "mix-sizes")
+    sized = written(docs.select(key, *keep, "source", word_count(F.col(text)).alias("size")), "mix-sizes")
     targets = source_targets(sized, weights)
     share = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(key), F.col("size")), 11)
@@ -95,7 +96,7 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), seed: int = 7,
              .select(F.col("source").alias("__source"), F.col("__step").alias("__cut"), "__start"))
     cut = ranked.join(steps, F.col("source").eqNullSafe(F.col("__source")), "left").drop("__source")
     at_cut = F.col("__step") == F.col("__cut")
-    so_far = (Window.partitionBy("source", "__step").orderBy("__rank", key)
+    so_far = (Window.partitionBy("source", "__step").orderBy("__rank", key, *keep)
               .rowsBetween(Window.unboundedPreceding, -1))
     # Only rows of the cut step are summed in order; the others need no window.
     middle = (cut.where(at_cut)
@@ -103,7 +104,7 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), seed: int = 7,
               .withColumn("__extra", (F.col("__upto") + F.col("size") / 2 <= wanted).cast("int")))
     others = cut.where(~F.coalesce(at_cut, F.lit(False))).withColumn(
         "__extra", F.coalesce(F.col("__step") < F.col("__cut"), F.lit(False)).cast("int"))
-    out = [key, "source", "size", "source_size", "target",
+    out = [key, *keep, "source", "size", "source_size", "target",
            (F.col("__whole") + F.col("__extra")).cast("int").alias("copies")]
     return (middle.select(*out).unionByName(others.select(*out))
             .withColumn("taken", F.col("copies") * F.col("size")))
