@@ -39,7 +39,7 @@ _AT_ONCE = 2 << 20
 class Encoder:
     """Byte-level BPE that keeps the pieces it has met, as words repeat far more than texts.
 
-    Strings of special tokens in a text are ordinary text.
+    The string of a special token in a text becomes that token's id.
     """
 
     def __init__(self, definition: str, end_id: int):
@@ -53,7 +53,9 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(self.definition)
-        self.tokenizer.encode_special_tokens = True
+        # Texts with such a token are encoded whole, as pieces would split it.
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.uncut = "|".join([_UNCUT, *(re.escape(token.content) for token in added)])
         # Ids as bytes of 32-bit integers, which take little memory.
         self.words: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}
@@ -89,7 +91,7 @@ class Encoder:
         if len(self.words) > _KNOWN:
             self.words = {}
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
-        whole = pc.match_substring_regex(texts, _UNCUT)
+        whole = pc.match_substring_regex(texts, self.uncut)
         uncut = {i: self.tokenizer.encode(texts[i].as_py(), add_special_tokens=False).ids
                  for i in np.flatnonzero(np.asarray(whole)).tolist()}
         texts = pc.if_else(whole, "", texts)

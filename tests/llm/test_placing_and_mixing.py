@@ -120,7 +120,7 @@ def test_token_files_hold_every_text(spark, docs, small):
     path = scratch_dir(spark, "tokens")
     token_files.write_tokens(docs(rows).repartition(5), path, file)
     tokenizer = Tokenizer.from_file(file)
-    tokenizer.encode_special_tokens = True
+    assert 50256 in tokenizer.encode("it's <|endoftext|>, o.k..", add_special_tokens=False).ids
     want = Counter((k, tuple(tokenizer.encode(t or "", add_special_tokens=False).ids) + (2,)) for k, t in rows)
     got = token_files.token_starts(spark, path, "doc_id", "ids").orderBy("start").collect()
     assert Counter((r.doc_id, tuple(r.ids)) for r in got) == want
