@@ -17,22 +17,36 @@ from pyspark.sql import functions as F
 
 from flightlake.llm.store import written
 
-# A run has at least two sentences and so many words; a longer single sentence is a run itself.
-RUN_WORDS = 20
+# A run has at least two sentences and so many words, which spares short phrases that texts share
+# by chance; a longer single sentence is a run itself.
+RUN_WORDS = 8
 LONG_SENTENCE = 40
 
-_SENTENCE = re.compile(r"[^\n]*?(?:[.!?]+(?=\s)|\n|$)\s*")
+# Full stops that need no space after them, as in Chinese, and quotes and brackets that close a sentence.
+_STOPS = "\u3002\uff01\uff1f\uff61\u0964\u0965\u061f\u06d4\u1362"
+_CLOSING = "\"'\u201c\u201d\u2018\u2019\u00ab\u00bb\u2039\u203a)\\]}\u300d\u300f\uff09\u3011\u300b"
+_END = re.compile(rf"(?:(?<![.!?\u2026])[.!?\u2026]++[{_CLOSING}]*+(?=\s)|[{_STOPS}]+[{_CLOSING}]*|\n)\s*")
+# Scripts without spaces between words; two letters count as a word.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]{2}")
 
 
 def sentences(text: str | None) -> list[str]:
     """The text cut after sentence ends and line breaks; joined, the pieces give it back."""
-    return [s for s in _SENTENCE.findall(text or "") if s]
+    text = text or ""
+    cuts = [0, *(end.end() for end in _END.finditer(text)), len(text)]
+    return [text[a:b] for a, b in zip(cuts, cuts[1:]) if a < b]
+
+
+def _words(sentence: str) -> int:
+    """Number of words of a sentence with single spaces."""
+    spaced = sentence.count(" ") + 1 if sentence else 0
+    return spaced if sentence.isascii() else spaced + len(_UNSPACED.findall(sentence))
 
 
 def runs(text: str | None) -> list[tuple[int, int, int, bool]]:
     """(hash, first sentence, sentence after the last, whether the text had it before)."""
     parts = [" ".join(s.split()) for s in sentences(text)]
-    sizes = [p.count(" ") + 1 if p else 0 for p in parts]
+    sizes = [_words(p) for p in parts]
     spans, n = set(), len(parts)
     for ahead in (True, False):
         # The window moves on one side per step, and the other side follows.

@@ -139,3 +139,25 @@ def test_repeated_passages_stay_in_one_document(docs):
     again = repeated_spans.remove_repeats(docs([(1, f"{passage} Between. {passage}")])).first()
     assert again.text.count(passage) == 1
     assert repeated_spans.remove_repeats(docs([])).count() == 0
+
+
+def test_sentences_end_at_quotes_brackets_and_other_full_stops():
+    assert repeated_spans.sentences('He said "go." Then (so it was.) he went.') == [
+        'He said "go." ', "Then (so it was.) ", "he went."]
+    assert repeated_spans.sentences("我们走吧。他说「好的。」然后走了!3.5 a.b") == ["我们走吧。", "他说「好的。」", "然后走了!3.5 a.b"]
+
+
+def test_repeats_of_short_whole_sentences_inside_a_cut_passage_go(docs):
+    made = random.Random(8)
+
+    def words(n):
+        return " ".join("".join(made.choice("abcdefgh") for _ in range(6)) for _ in range(n))
+    # The passage starts and ends inside sentences, with whole ones of 1, 14, 1 and 2 words between.
+    whole = f"{words(1)}. {words(14)}. {words(1)}. {words(2)}. "
+    passage = f"{words(18)}. {whole}{words(18)}"
+    rows = [(i, f"{words(9)} {passage} {words(9)}.") for i in range(2)]
+    chinese = "这是一个很长的句子用来测试。它在两个文件里都出现了。"
+    rows += [(2, f"甲乙丙。{chinese}子丑寅。"), (3, f"丁戊己。{chinese}卯辰巳。")]
+    got = {r.doc_id: r for r in repeated_spans.remove_repeats(docs(rows)).collect()}
+    assert got[0].text == rows[0][1] and got[1].text == rows[1][1].replace(whole, "") and got[1].removed == 4
+    assert got[2].text == rows[2][1] and got[3].text == "丁戊己。卯辰巳。"
