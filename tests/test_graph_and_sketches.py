@@ -114,6 +114,14 @@ def test_heavy_routes_contain_all_heavy_and_no_light_pairs(spark, sf001):
     assert all(abs(got[k] - exact[k]) <= 0.01 * exact[k] for k in got)
 
 
+def test_heavy_routes_of_small_support_are_all_found(spark):
+    flights = spark.range(9000).selectExpr("'REALIZADO' AS status", "'SBGR' AS origin_icao",
+                                           "concat('X', id % 3000) AS dest_icao")
+    for support in (1 / 4000, 1e-7):
+        got = sketches.heavy_routes(flights, support).collect()
+        assert len(got) == 3000 and {r.approx_flights for r in got} == {3.0}
+
+
 def test_punctuality_quantiles_are_true_ranks(spark, sf001):
     con = duckdb.connect()
     path = os.path.join(sf001, "flight_records.parquet")
