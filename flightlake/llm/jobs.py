@@ -1,7 +1,7 @@
 """One function per operator over a folder of tables, with production settings.
 
-Each takes a session and the folder that holds ``documents``, ``pages``, ``embeddings`` and
-``benchmark`` as Parquet tables, works on every row of its table, and returns a DataFrame.
+Each takes a session and the folder that holds ``documents``, ``pages``, ``embeddings``, ``labels``
+and ``benchmark`` as Parquet tables, works on every row of its table, and returns a DataFrame.
 """
 
 from __future__ import annotations
@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlake.llm import (contamination, language_id, main_text, mixing, multi_index, repeated_spans,
-                            sharding, simhash, token_files, url_rules)
+from flightlake.llm import (contamination, filter_audit, language_id, main_text, mixing, multi_index,
+                            repeated_spans, resampling, secrets, sharding, simhash, token_files, url_rules)
 from flightlake.session import scratch_dir
 from flightlake.tables import read_table
 
@@ -100,3 +100,27 @@ def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = language_id.train_language_model(docs, ~held_out)
     return language_id.identify(docs.select("doc_id", "text"), model).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def audit_filters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five quality filters remove from each source in every order they may run."""
+    docs = read_table(spark, tables_dir, "documents")
+    failures = filter_audit.text_failures(F.col("text"))
+    counts = filter_audit.count_failures(docs, read_table(spark, tables_dir, "labels"), failures)
+    return filter_audit.audit_orders(counts, "ABCDE")
+
+
+def resample_to_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 5 % of the documents that a weighted draw towards the benchmark's texts takes."""
+    ranked = resampling.resample(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    return ranked.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def find_document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passwords, keys and random-looking strings in each document, by place."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    ratios = secrets.train_ratios(secrets.labelled_strings(docs))
+    found = secrets.find_secrets(docs, ratios)
+    counts = [secrets.count_kind("known", name).alias(f"n_{name}") for name in secrets.KNOWN_FORMS]
+    return found.select("doc_id", *counts, F.sha2(secrets.written_spans("known"), 256).alias("base_sha256"),
+                        secrets.written_spans("spans").alias("spans"))
