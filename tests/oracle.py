@@ -9,10 +9,6 @@ import os
 
 import duckdb
 
-LAKE_TABLES = ["flight_records", "flight_documents", "airline_registry", "registry_files",
-               "airport_directory", "lookup_responses", "trigger_events", "flight_deliveries"]
-
-
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
@@ -20,10 +16,10 @@ def data_root() -> str:
 def duck(tables_dir: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in LAKE_TABLES:
-        path = os.path.join(tables_dir, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    for file in os.listdir(tables_dir):
+        name, kind = os.path.splitext(file)
+        if kind == ".parquet":
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(tables_dir, file)}')")
     return con
 
 
