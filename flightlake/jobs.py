@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from flightlake import tables as T
 from flightlake.functions import airport_fields, response_ok, response_reason
-from flightlake.operators import counts, dimensions, flights as fl, graph, model, sketches, trends
+from flightlake.operators import (connections, counts, delays, dimensions, flights as fl, graph, model,
+                                  rivals, sketches, traffic, trends)
 from flightlake.operators.lookup import RecordedFetcher, latest_answers
 from flightlake.plans import curation, discovery, events, flight_tables, reports
 from flightlake.session import scratch_dir
@@ -303,6 +304,12 @@ def rewrite_flight_months(spark, tables_dir, months: list[int] | None = None,
     return curation.rewrite_months(flights, out_dir or scratch_dir(spark, "flights"), months)
 
 
+def flight_record_history(spark, tables_dir, history_dir: str | None = None):
+    """Every version of each flight record with the time it was valid, written as a table."""
+    return flight_tables.write_record_history(T.read_table(spark, tables_dir, T.FLIGHT_DELIVERIES),
+                                              history_dir or scratch_dir(spark, "record-history"))
+
+
 def apply_flight_corrections(spark, tables_dir, history_dir: str | None = None):
     """Merge delivered and corrected records into the flight history, one row per record."""
     return flight_tables.apply_corrections(T.read_table(spark, tables_dir, T.FLIGHT_DELIVERIES),
@@ -466,6 +473,43 @@ def airport_peak_hours(spark, tables_dir):
     return trends.airport_peak_hours(_flights(spark, tables_dir))
 
 
+def airport_importance(spark, tables_dir):
+    """Each airport's weight in the network: how often a random traveller is there."""
+    return graph.airport_importance(_flown(spark, tables_dir))
+
+
+def earliest_connections(spark, tables_dir, hub: str | None = None):
+    """How early each airport could be reached on each day from a hub, changing flights where needed."""
+    return connections.earliest_connections(_flights(spark, tables_dir), hub)
+
+
+def airline_turnarounds(spark, tables_dir):
+    """Ground time between arrival and next departure, and late departures that waited for an arrival."""
+    return connections.airline_turnarounds(_flights(spark, tables_dir))
+
+
+def airline_route_overlap(spark, tables_dir):
+    """How much of their networks each pair of airlines shares."""
+    return rivals.airline_route_overlap(_flights(spark, tables_dir))
+
+
+def route_traffic_levels(spark, tables_dir):
+    """The months in which each route's traffic moved to a lastingly different level."""
+    return traffic.route_traffic_levels(_flights(spark, tables_dir))
+
+
+def forecast_airport_traffic(spark, tables_dir):
+    """Each airport's expected movements in the three months after the newest one."""
+    return traffic.forecast_airport_traffic(_flights(spark, tables_dir))
+
+
+def airport_delay_ranges(spark, tables_dir, summary_dir: str | None = None):
+    """Typical and worst departure delays per airport for every range of months, from monthly summaries."""
+    summary_dir = summary_dir or scratch_dir(spark, "delay-summaries")
+    delays.write_delay_summaries(_flights(spark, tables_dir), summary_dir)
+    return delays.airport_delay_ranges(spark, summary_dir)
+
+
 # Per-month reports and the catalog -----------------------------------------------------------
 
 def _write_by_month(df, out_dir):

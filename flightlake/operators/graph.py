@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightlake.functions import present_code
@@ -61,8 +61,7 @@ def connected_components(edges: DataFrame, checkpoint_every: int = 4) -> DataFra
     return labels.join(sizes, "component").select("icao", "component", "size")
 
 
-def hops_from(edges: DataFrame, hub: str, checkpoint_every: int = 4,
-              max_rounds: int = 10_000) -> DataFrame:
+def hops_from(edges: DataFrame, hub: str, checkpoint_every: int = 4) -> DataFrame:
     """(icao, hops): fewest directed edges from ``hub`` to each reachable code.
 
     Breadth-first search: each round expands the frontier by one edge and
@@ -88,6 +87,42 @@ def hops_from(edges: DataFrame, hub: str, checkpoint_every: int = 4,
     return reached
 
 
+def airport_importance(flown: DataFrame, follow: float = 0.85, tolerance: float = 1e-9,
+                       rounds_per_check: int = 8) -> DataFrame:
+    """(icao, importance): the share of time a random traveller spends at each airport.
+
+    With probability ``follow`` the traveller takes one of the flights that leave, each equally
+    likely; otherwise, and where none leaves, any airport. Flights fold to one weight per pair
+    of airports first. Each round moves all shares one step on; shares that no flight carries
+    are spread evenly. The work ends when ``rounds_per_check`` rounds move less than ``tolerance`` in all.
+    """
+    usable = flown.where(present_code("origin_icao") & present_code("dest_icao"))
+    routes = usable.groupBy(F.col("origin_icao").alias("src"), F.col("dest_icao").alias("dst")).count()
+    leaving = routes.groupBy(F.col("src").alias("from")).agg(F.sum("count").alias("all"))
+    steps = cut_lineage(routes.join(leaving, F.col("src") == F.col("from"))
+                        .select("src", "dst", (F.col("count") / F.col("all")).alias("chance")))
+    nodes = cut_lineage(steps.select(F.explode(F.array("src", "dst")).alias("icao")).distinct())
+    airports = nodes.count()
+    shares = nodes.withColumn("share", F.lit(1.0 / max(airports, 1)))
+    while airports:
+        before = shares
+        for _ in range(rounds_per_check):
+            carried = (steps.join(shares.withColumnRenamed("icao", "src"), "src")
+                       .select(F.col("dst").alias("icao"), (F.col("share") * F.col("chance") * follow).alias("carried"))
+                       # Airports that no flight reaches stay in.
+                       .unionByName(nodes.withColumn("carried", F.lit(0.0)))
+                       .groupBy("icao").agg(F.sum("carried").alias("carried")))
+            # One row per airport stands in this window, whatever the number of flights.
+            left = 1 - F.sum("carried").over(Window.partitionBy())
+            shares = carried.select("icao", (F.col("carried") + left / airports).alias("share"))
+        shares = cut_lineage(shares)
+        moved = shares.join(before.withColumnRenamed("share", "before"), "icao").agg(
+            F.sum(F.abs(F.col("share") - F.col("before")))).first()[0]
+        if moved < tolerance:
+            break
+    return shares.withColumnRenamed("share", "importance")
+
+
 # Reference statements for DuckDB: flown edges, components by recursive reachability, and
 # breadth-first hops from the airport with the most flown departures (ties: smallest code).
 _EDGES_SQL = """SELECT DISTINCT origin_icao AS src, dest_icao AS dst FROM flight_records
@@ -117,3 +152,18 @@ bfs(icao, hops) AS (
   SELECT e.dst, bfs.hops + 1 FROM bfs JOIN e ON bfs.icao = e.src, n WHERE bfs.hops < n.nodes)
 SELECT icao, CAST(min(hops) AS INTEGER) AS hops FROM bfs GROUP BY icao
 """
+
+AIRPORT_IMPORTANCE_SQL = """
+WITH RECURSIVE f AS (
+  SELECT origin_icao AS src, dest_icao AS dst, count(*) AS n FROM flight_records
+  WHERE status = 'REALIZADO' AND origin_icao NOT IN ('', 'NaN', 'None') AND dest_icao NOT IN ('', 'NaN', 'None')
+  GROUP BY ALL),
+e AS (SELECT src, dst, n / sum(n) OVER (PARTITION BY src) AS p FROM f),
+nodes AS (SELECT src AS icao FROM f UNION SELECT dst FROM f),
+-- Without the travellers that start anew, shares stay in proportion and are scaled in the end.
+waves(k, icao, v) AS (
+  SELECT 0, icao, 1.0::DOUBLE FROM nodes
+  UNION ALL
+  SELECT k + 1, dst, sum(0.85 * v * p) FROM waves JOIN e ON icao = src WHERE k < 180 GROUP BY k, dst)
+SELECT icao, sum(v) / (SELECT sum(v) FROM waves) AS importance FROM waves GROUP BY icao
+"""

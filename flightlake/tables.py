@@ -44,4 +44,9 @@ FLIGHT_SCHEMA = ("airline_icao string, flight_number string, authorization_code
                  "justification_code string, yearmonth int, source_file string, "
                  "arrived_at timestamp")
 
+DELIVERY_SCHEMA = ("record_id bigint, yearmonth int, source_file string, arrived_at timestamp, "
+                   "airline_icao string, flight_number string, origin_icao string, dest_icao string, "
+                   "scheduled_departure timestamp, actual_departure timestamp, scheduled_arrival timestamp, "
+                   "actual_arrival timestamp, status string, justification_code string")
+
 TRIGGER_EVENT_SCHEMA = "event_id bigint, event_time string, kind string, object_key string"

@@ -10,12 +10,12 @@ import pytest
 
 import oracle
 from flightlake import jobs
-from flightlake.operators import counts, dimensions, flights, graph, trends
+from flightlake.operators import connections, counts, dimensions, flights, graph, rivals, trends
 from flightlake.plans import curation, discovery, events, flight_tables, reports
 from flightlake.sources import catalog, flight_json, registry_text
 
 MODULES = [flights, counts, dimensions, reports, discovery, events, flight_json, registry_text,
-           graph, curation, catalog, trends, flight_tables]
+           graph, curation, catalog, trends, flight_tables, connections, rivals]
 
 CHECKED = [
     "top_route_per_airline", "leading_airline_per_airport", "filter_flown_flights",
@@ -37,6 +37,8 @@ CHECKED = [
     "validate_flight_documents", "snake_case_registry_headers", "airport_components",
     "hops_from_hub", "export_registry_csv", "register_lake_tables", "route_service_periods",
     "route_schedule_changes", "airport_peak_hours", "apply_flight_corrections", "publish_flight_mart",
+    "earliest_connections", "airline_turnarounds", "airline_route_overlap", "airport_importance",
+    "flight_record_history",
 ]
 
 
