@@ -454,8 +454,9 @@ def approx_top_routes(spark, tables_dir):
 
 
 def cancellation_risk_model(spark, tables_dir):
-    """Risk scores of the last three months' flights from a model of the earlier ones."""
-    return model.cancellation_risk(_flights(spark, tables_dir))
+    """Risk scores of the last three months' flights, as last reported, from a model of the earlier ones."""
+    reports = flight_tables.latest_reports(T.read_table(spark, tables_dir, T.FLIGHT_DELIVERIES))
+    return model.cancellation_risk(reports.withColumn("line_type", F.lit(None).cast("string")))
 
 
 def route_service_periods(spark, tables_dir):

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightlake.functions import CANCELLED_STATUS, FLOWN_STATUS, local_date
+from flightlake.session import cut_lineage, scratch_dir
 
 CATEGORICAL = ["airline_icao", "origin_icao", "dest_icao", "route", "line_type",
                "month_of_year", "weekday", "hour_block"]
@@ -76,10 +77,14 @@ def held_out_auc(scored: DataFrame) -> float:
 
 
 def cancellation_risk(flights: DataFrame, test_months: int = 3) -> DataFrame:
-    """Train on all but the last ``test_months`` months and score those months' flights."""
-    decided = decided_flights(flights).cache()
-    months = [r[0] for r in decided.select("yearmonth").distinct().orderBy(F.desc("yearmonth"))
+    """Train on all but the last ``test_months`` months and score those months' flights.
+
+    Scores come from the saved pipeline, read back: a freshly fitted one holds its training
+    summary and with it the session, which tasks can't carry.
+    """
+    months = [r[0] for r in flights.select("yearmonth").distinct().orderBy(F.desc("yearmonth"))
               .limit(test_months).collect()]
-    cutoff = min(months)
-    model = train(decided.where(F.col("yearmonth") < cutoff))
-    return score(model, decided.where(F.col("yearmonth") >= cutoff))
+    decided = cut_lineage(decided_flights(flights))
+    path = scratch_dir(flights.sparkSession, "risk-model")
+    train(decided.where(F.col("yearmonth") < min(months))).write().save(path)
+    return score(PipelineModel.load(path), decided.where(F.col("yearmonth") >= min(months)))

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -116,11 +117,11 @@ def enrich_new_airports(flights: DataFrame, directory: DataFrame, fetch, run_tim
                         prepare=None) -> EnrichmentResult:
     """Look up the newest month's unknown codes and merge good answers into the run day.
 
-    With nothing new, nothing is looked up or written. Good bodies are archived
-    as JSON lines under ``<lake>/raw_responses``; airports are merged into
-    ``<lake>/airports`` for the run day, keeping rows already there (the merged
-    day is materialised before the partition is replaced). ``prepare`` may add
-    columns the fetcher reads (such as recorded answers) to the codes to look up.
+    With nothing new, nothing is looked up or written. Good bodies are archived as JSON lines
+    under ``<lake>/raw_responses``, then the airports are merged into ``<lake>/airports`` for the
+    run day, keeping rows already there. The archive is what a run after a stop between the two
+    goes by: archived codes are merged from it, neither asked nor archived again. ``prepare``
+    may add columns the fetcher reads (such as recorded answers) to the codes to look up.
     """
     spark = flights.sparkSession
     if newest_only:
@@ -131,24 +132,39 @@ def enrich_new_airports(flights: DataFrame, directory: DataFrame, fetch, run_tim
     existing = existing_table(spark, airports_dir)
     if existing is not None:
         known = known.unionByName(existing.select("icao"))
-    codes = unknown_codes(flights, known)
-    run_day = spark.range(1).select(day_key(event_date(F.lit(run_time)))).first()[0]
+    codes = cut_lineage(unknown_codes(flights, known))
     if codes.isEmpty():
         return EnrichmentResult(directory_rows(spark, lake_dir).limit(0), spark.createDataFrame([], "icao string, reason string"), 0)
-    context = codes if prepare is None else prepare(codes)
-    answers = lookup_unknown_codes(context, fetch, max_rate)
-    failures = answers.where(~F.col("ok")).select("icao", "reason")
-    new_rows = good_airports(answers, F.lit(run_day))
-    looked_up = answers.count()
+    run_day = spark.range(1).select(day_key(event_date(F.lit(run_time)))).first()[0]
+    archived = archived_answers(spark, lake_dir).join(codes, "icao", "left_semi")
+    unasked = codes.join(archived, "icao", "left_anti")
+    answers = lookup_unknown_codes(unasked if prepare is None else prepare(unasked), fetch, max_rate)
+    good = answers.where(F.col("ok")).select("icao", "body", F.lit(run_day).alias("yearmonthday"))
+    # Read before the archive grows.
+    new_rows = cut_lineage(good_airports(archived.select("icao", "body", F.lit(True).alias("ok"))
+                                         .unionByName(answers.select("icao", "body", "ok")), F.lit(run_day)))
+    if not good.isEmpty():
+        # One file, so a stop leaves all answers of a run in the archive or none.
+        archive_responses(good.coalesce(1), f"{lake_dir}/raw_responses", append=True)
     if not new_rows.isEmpty():
-        raw = answers.where(F.col("ok")).select("icao", "body", F.lit(run_day).alias("yearmonthday"))
-        archive_responses(raw, f"{lake_dir}/raw_responses", append=True)
         merged = new_rows
         if existing is not None:
             same_day = existing.where(F.col("yearmonthday") == run_day).select(*DIRECTORY_COLUMNS)
             merged = cut_lineage(same_day.unionByName(new_rows).distinct())
         write_partitions(merged, airports_dir, "yearmonthday")
-    return EnrichmentResult(new_rows, failures, looked_up)
+    return EnrichmentResult(new_rows, answers.where(~F.col("ok")).select("icao", "reason"), answers.count())
+
+
+def archived_answers(spark, lake_dir: str) -> DataFrame:
+    """(icao, body) of the newest archived answer of each code; no rows before the first one."""
+    schema = "icao string, body string, yearmonthday int"
+    try:
+        rows = spark.read.schema(schema).json(f"{lake_dir}/raw_responses")
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        rows = spark.createDataFrame([], schema)
+    return rows.groupBy("icao").agg(F.max(F.struct("yearmonthday", "body")).alias("_last")).select("icao", "_last.body")
 
 
 def directory_rows(spark, lake_dir: str) -> DataFrame:

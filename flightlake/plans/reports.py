@@ -105,25 +105,31 @@ WHERE c.rk = 1
 """
 
 
-def leading_airline_sql(flights: str, names: str, directory: str) -> str:
-    """The leading-airline report as such a statement, with two aggregates and a join."""
+def leading_airline_sql(flights: str, names: str, directory: str, keys: tuple[str, ...] = ()) -> str:
+    """The leading-airline report as such a statement, also per value of ``keys``.
+
+    Grouping sets count the flights by origin and by destination in one scan.
+    """
+    k = "".join(f"{key}, " for key in keys)
     return f"""
-WITH flown AS (SELECT airline_icao, origin_icao, dest_icao FROM {flights} WHERE status = 'REALIZADO'),
-dep AS (SELECT origin_icao AS airport, airline_icao AS airline, count(airline_icao) AS departures
-        FROM flown GROUP BY origin_icao, airline_icao),
-arr AS (SELECT dest_icao AS airport, airline_icao AS airline, count(airline_icao) AS arrivals
-        FROM flown GROUP BY dest_icao, airline_icao),
-pairs AS (
-  SELECT dep.airport, dep.airline, dep.departures, arr.arrivals,
-         dep.departures + arr.arrivals AS total,
-         rank() OVER (PARTITION BY dep.airport ORDER BY dep.departures + arr.arrivals DESC NULLS LAST) AS rk
-  FROM dep LEFT JOIN arr ON dep.airport = arr.airport AND dep.airline = arr.airline)
-SELECT DISTINCT a.name AS airport_name, p.airport AS airport_icao, r.legal_name AS airline_name,
-       p.departures, p.arrivals, p.total AS total_movements
-FROM pairs p
-LEFT JOIN (SELECT DISTINCT icao, name FROM {directory}) a ON p.airport = a.icao
-LEFT JOIN {names} r ON p.airline = r.icao
-WHERE p.rk = 1
+WITH ends AS (
+  SELECT {k}airline_icao, CASE WHEN grouping(dest_icao) = 1 THEN origin_icao ELSE dest_icao END AS airport_icao,
+         CASE WHEN grouping(dest_icao) = 1 THEN count(*) END AS leaving,
+         CASE WHEN grouping(dest_icao) = 0 THEN count(*) END AS landing
+  FROM {flights} WHERE status = 'REALIZADO'
+  GROUP BY GROUPING SETS (({k}airline_icao, origin_icao), ({k}airline_icao, dest_icao))),
+movements AS (
+  SELECT {k}airport_icao, airline_icao,
+         CAST(CASE WHEN airline_icao IS NULL THEN 0 ELSE sum(leaving) END AS BIGINT) AS departures,
+         CAST(CASE WHEN airport_icao || airline_icao IS NOT NULL THEN sum(landing) END AS BIGINT) AS arrivals
+  FROM ends GROUP BY {k}airport_icao, airline_icao HAVING sum(leaving) IS NOT NULL),
+placed AS (
+  SELECT *, departures + arrivals AS total_movements,
+         rank() OVER (PARTITION BY {k}airport_icao ORDER BY departures + arrivals DESC NULLS LAST) AS place
+  FROM movements)
+SELECT DISTINCT {k}a.name AS airport_name, airport_icao, r.legal_name AS airline_name, departures, arrivals, total_movements
+FROM placed LEFT JOIN {directory} a ON airport_icao = a.icao LEFT JOIN {names} r ON airline_icao = r.icao
+WHERE place = 1
 """
 
 
@@ -163,26 +169,5 @@ LEFT JOIN airport_directory d ON c.dest_icao = d.icao
 WHERE c.rk = 1
 """
 
-LEADING_AIRLINE_PER_AIRPORT_PER_MONTH_SQL = """
-WITH flown AS (SELECT * FROM flight_records WHERE status = 'REALIZADO'),
-dep AS (SELECT yearmonth, origin_icao AS airport, airline_icao AS airline,
-               count(airline_icao) AS departures FROM flown GROUP BY ALL),
-arr AS (SELECT yearmonth, dest_icao AS airport, airline_icao AS airline,
-               count(airline_icao) AS arrivals FROM flown GROUP BY ALL),
-pairs AS (
-  SELECT dep.yearmonth, dep.airport, dep.airline, dep.departures, arr.arrivals,
-         dep.departures + arr.arrivals AS total,
-         rank() OVER (PARTITION BY dep.yearmonth, dep.airport
-                      ORDER BY dep.departures + arr.arrivals DESC NULLS LAST) AS rk
-  FROM dep LEFT JOIN arr ON dep.yearmonth = arr.yearmonth AND dep.airport = arr.airport
-                        AND dep.airline = arr.airline),
-registry AS (
-  SELECT nullif(split_part(icao_iata, ' ', 1), '') AS icao, legal_name
-  FROM airline_registry WHERE legal_name IS DISTINCT FROM 'Razão Social')
-SELECT DISTINCT p.yearmonth, a.name AS airport_name, p.airport AS airport_icao,
-       r.legal_name AS airline_name, p.departures, p.arrivals, p.total AS total_movements
-FROM pairs p
-LEFT JOIN airport_directory a ON p.airport = a.icao
-LEFT JOIN registry r ON p.airline = r.icao
-WHERE p.rk = 1
-"""
+LEADING_AIRLINE_PER_AIRPORT_PER_MONTH_SQL = leading_airline_sql(
+    "flight_records", raw_airline_names("airline_registry"), "airport_directory", keys=("yearmonth",))

@@ -4,6 +4,8 @@ Codes and answers are made up for the test; no network is used.
 """
 
 import os
+
+import pytest
 import sys
 import time
 
@@ -117,3 +119,30 @@ def test_odd_codes_give_one_answer_row_each(spark, tmp_path):
     assert got == {"A B": '{"icao": "A B"}', "SABC ": None, "\u00c91": None, "a/b": None}
     # Seven calls, the repeated ones included, at ten a second.
     assert time.monotonic() - began >= 0.6
+
+
+def test_a_stop_before_the_directory_is_written_repeats_no_lookup(spark, scratch, monkeypatch):
+    from flightlake.plans import discovery
+    flights = spark.createDataFrame([("AP21", "AP22", 202201), ("AP30", "XAAA", 202201)],
+                                    "origin_icao string, dest_icao string, yearmonth int")
+    directory = spark.createDataFrame([("XAAA",)], "icao string")
+    log, lake = os.path.join(scratch, "calls.log"), scratch + "/lake"
+
+    def run():
+        return discovery.enrich_new_airports(flights, directory, CountingFetcher(log), "2022-02-01T10:00:00Z", lake)
+
+    def stop(*args, **kwargs):
+        raise InterruptedError("stopped between archive and directory")
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(discovery, "write_partitions", stop)
+        run()
+    result = run()
+    assert sorted(r.icao for r in result.airports.collect()) == ["AP21", "AP22"]
+    run()
+    with open(log) as calls:
+        asked = sorted(line.split()[0] for line in calls)
+    # The failed code is asked in each run, the others once.
+    assert asked == ["AP21", "AP22", "AP30", "AP30", "AP30"]
+    assert sorted(r.icao for r in spark.read.json(lake + "/raw_responses").collect()) == ["AP21", "AP22"]
+    assert sorted(r.icao for r in discovery.directory_rows(spark, lake).collect()) == ["AP21", "AP22"]

@@ -44,6 +44,11 @@ def test_top_route_reads_the_flights_once_and_limits_groups_before_the_shuffle(s
     assert plan.count("WindowGroupLimit") >= 2
 
 
+def test_the_leading_airline_view_reads_the_flights_once(spark, sf001):
+    jobs.leading_airline_per_airport(spark, sf001)
+    assert plan_of(spark.table("default.leading_airline_per_airport")).count("flight_records.parquet") == 1
+
+
 def test_routes_by_count_is_ordered(spark, sf001):
     flights = [r.flights for r in jobs.routes_by_count(spark, sf001).collect()]
     assert flights == sorted(flights, reverse=True)

@@ -1,6 +1,7 @@
 """Histogram ranking against SQL rank(), and the risk model's held-out quality."""
 
 import datetime as dt
+import os
 import random
 
 from pyspark.sql import Window
@@ -49,8 +50,11 @@ def test_risk_model_learns_a_planted_pattern(spark):
     assert model.held_out_auc(scored) > 0.75
 
 
-def test_risk_model_is_calibrated_on_tables(spark, sf001):
-    scored = jobs.cancellation_risk_model(spark, sf001)
+def test_risk_model_tells_risky_flights_on_tables(spark, data_root):
+    tables = os.path.join(data_root, "sf0.1")
+    # A session that has written partitions holds an observation, which fitted models must not carry along.
+    jobs.apply_flight_corrections(spark, tables)
+    scored = jobs.cancellation_risk_model(spark, tables)
     stats = scored.agg(F.avg("cancelled").alias("rate"), F.avg("risk").alias("risk")).first()
-    assert scored.count() > 0
+    assert model.held_out_auc(scored) > 0.65
     assert abs(stats["rate"] - stats["risk"]) < 0.03
