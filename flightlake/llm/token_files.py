@@ -24,20 +24,26 @@ from flightlake.llm.store import Shared
 ROW_GROUP_BYTES = 32 << 20
 PAGE_BYTES = 256 << 10
 
-# Byte-level BPE never merges over a space or line break, so texts can be cut before them,
-# except in runs of three white spaces or at the end of a text, where several make one token.
-_SPACE = r"[\s\x{0b}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
-_UNCUT = rf"{_SPACE}{_SPACE}(?:{_SPACE}|\z)|\x00"
-# A word of ASCII letters, with the signs that may stand around it.
-_PLAIN = re.compile(r"( ?)([A-Za-z]+)([.,]?)\Z")
-# Pieces kept with their ids in each worker.
-_KNOWN = 500_000
+# Where byte-level BPE cuts a text before it merges anything: letters, digits or signs with a space
+# before them, and single white spaces. This holds for the characters named here; texts with others,
+# or with several white spaces that may make one word, are left to the tokenizer.
+_LETTERS, _SIGNS = r"A-Za-z\x{c0}-\x{d6}\x{d8}-\x{f6}\x{f8}-\x{17f}", (
+    r"!-/:-@\[-`{-~\x{a1}-\x{a9}\x{ab}\x{ac}\x{ae}-\x{b1}\x{b4}\x{b6}-\x{b8}\x{bb}\x{bf}\x{d7}\x{f7}"
+    r"\x{2010}-\x{2027}\x{2030}-\x{205e}\x{20ac}")
+_WORD = rf"'(?:[stmd]|re|ve|ll)| ?[{_LETTERS}]+| ?[0-9]+| ?[{_SIGNS}]+|[\n\t ]"
+_UNCUT = rf"[^\n\t 0-9{_LETTERS}{_SIGNS}]|[\n\t ]{{3}}|[\n\t ]{{2}}\z"
+# The vocabulary writes each byte as a character: visible ones of Latin-1 stand for themselves,
+# the others follow from 256 on in order.
+_HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or 174 <= b)]
+_AS_WRITTEN = [chr(256 + _HIDDEN.index(b) if b in _HIDDEN else b) for b in range(256)]
+# So many words are kept with their ids in each worker before the older ones go.
+_KNOWN = 400_000
 # Texts of so many bytes are encoded together, which bounds memory.
-_AT_ONCE = 2 << 20
+_AT_ONCE = 4 << 20
 
 
 class Encoder:
-    """Byte-level BPE that keeps the pieces it has met, as words repeat far more than texts.
+    """Byte-level BPE that keeps the words it has met, as they repeat far more than texts.
 
     The string of a special token in a text becomes that token's id.
     """
@@ -53,28 +59,22 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(self.definition)
-        # Texts with such a token are encoded whole, as pieces would split it.
+        # Texts with such a token are encoded whole, as the cuts would split it.
         added = self.tokenizer.get_added_tokens_decoder().values()
         self.uncut = "|".join([_UNCUT, *(re.escape(token.content) for token in added)])
         # Ids as bytes of 32-bit integers, which take little memory.
         self.words: dict[str, bytes] = {}
-        self.pieces: dict[str, bytes] = {}
-
-    def _piece(self, piece: str) -> bytes:
-        if plain := _PLAIN.match(piece):
-            space, letters, sign = plain.groups()
-            # The vocabulary writes a space as this letter.
-            words = ["\u0120" + letters if space else letters, *sign]
-        else:
-            words = [w for w, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(piece)]
-        ids = b""
-        for word in words:
-            known = self.words.get(word)
-            if known is None:
-                known = array("i", [t.id for t in self.tokenizer.model.tokenize(word)]).tobytes()
-                self.words[word] = known
-            ids += known
-        self.pieces[piece] = ids
+        self.older: dict[str, bytes] = {}
+
+    def _word(self, word: str) -> bytes:
+        ids = self.older.get(word)
+        if ids is None:
+            if word.isascii() and word.isprintable():
+                written = word.replace(" ", _AS_WRITTEN[32])
+            else:
+                written = "".join([_AS_WRITTEN[b] for b in word.encode()])
+            ids = array("i", [t.id for t in self.tokenizer.model.tokenize(written)]).tobytes()
+        self.words[word] = ids
         return ids
 
     def encode(self, texts: pa.Array) -> pa.Array:
@@ -86,27 +86,24 @@ class Encoder:
         return pa.concat_arrays([self._encode(texts[a:b]) for a, b in zip(cuts, cuts[1:])])
 
     def _encode(self, texts: pa.Array) -> pa.Array:
-        if len(self.pieces) > _KNOWN:
-            self.pieces = {}
         if len(self.words) > _KNOWN:
-            self.words = {}
+            self.words, self.older = {}, self.words
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
         whole = pc.match_substring_regex(texts, self.uncut)
         uncut = {i: self.tokenizer.encode(texts[i].as_py(), add_special_tokens=False).ids
                  for i in np.flatnonzero(np.asarray(whole)).tolist()}
         texts = pc.if_else(whole, "", texts)
-        marked = pc.replace_substring(pc.replace_substring(texts, " ", "\0 "), "\n", "\0\n")
-        cut = pc.split_pattern(marked, "\0")
+        cut = pc.split_pattern(pc.replace_substring_regex(texts, _WORD, "\\0\0"), "\0")
         coded = cut.flatten().dictionary_encode()
-        # The ids of the distinct pieces in a row, then the stretch of them for each piece.
-        found = [self.pieces.get(p) or self._piece(p)
-                 for p in coded.dictionary.to_numpy(zero_copy_only=False)]
+        # The ids of the distinct words in a row, then the stretch of them for each word.
+        found = [self.words.get(word) or self._word(word) for word in coded.dictionary.to_numpy(zero_copy_only=False)]
         flat = np.frombuffer(b"".join(found), np.int32)
         size = np.fromiter(map(len, found), np.int64, len(found)) // 4
         start = np.cumsum(size) - size
         which = np.asarray(coded.indices)
-        upto = np.concatenate([[0], np.cumsum(size[which])])
-        ids = flat[np.arange(upto[-1]) + np.repeat(start[which] - upto[:-1], size[which])]
+        sizes = size[which]
+        upto = np.concatenate([[0], np.cumsum(sizes)])
+        ids = flat[np.arange(upto[-1]) + np.repeat(start[which] - upto[:-1], sizes)]
         edges = upto[np.asarray(cut.offsets) - cut.offsets[0].as_py()]
         rows = [np.append(uncut.get(i, ids[a:b]), self.end_id)
                 for i, (a, b) in enumerate(zip(edges, edges[1:]))]
