@@ -20,8 +20,8 @@ from flightlake.llm.boosted_trees import BoostedTrees
 from flightlake.llm.store import Shared
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-HIDDEN = frozenset("script style noscript template head title svg iframe object canvas select textarea label "
-                   "button option".split())
+HIDDEN = frozenset("script style noscript template head title svg iframe object canvas select textarea "
+                   "button option form-label".split())
 BLOCKS = frozenset(
     "html body address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure "
     "footer form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol p pre section summary "
@@ -74,6 +74,8 @@ class _Tree(HTMLParser):
         words = frozenset(w for name, value in attrs if name in ("class", "id", "role", "itemprop") and value
                           for w in _WORD.findall(value.lower())) if attrs else _NONE
         element = _Element(tag, words, self.open, len(self.elements))
+        if tag == "label" and self._within("form"):
+            element.tag = "form-label"  # in a sentence a label is text
         self.elements.append(element)
         self.open.parts.append(element)
         if tag not in VOID:
@@ -88,10 +90,16 @@ class _Tree(HTMLParser):
     def handle_data(self, data):
         self.open.parts.append(data)
 
+    def _within(self, tag):
+        element = self.open
+        while element and element.tag != tag:
+            element = element.parent
+        return element is not None
+
     def _end(self, tags, scope):
         """Close the innermost open element of ``tags`` unless one of ``scope`` stands in between."""
         element = self.open
-        while element.parent and element.tag not in tags:
+        while element.parent and element.tag.removeprefix("form-") not in tags:
             if element.tag in scope:
                 return
             element = element.parent
@@ -203,7 +211,7 @@ def _blocks(elements: list[_Element], kept: list[bool]) -> list[str]:
 class MainText:
     """A trained model that extracts main text."""
 
-    def __init__(self, pages: int = 800, seed: int = 0):
+    def __init__(self, pages: int = 1000, seed: int = 0):
         """Train on ``pages`` made-up pages in which the main text is known."""
         made = random.Random(seed)
         rows, target = [], []
@@ -216,7 +224,7 @@ class MainText:
                     holds[e.parent.number] = 1
             rows.append(_features(elements))
             target.append(holds)
-        self.model = BoostedTrees().fit(np.concatenate(rows), np.concatenate(target))
+        self.model = BoostedTrees(trees=75, depth=5).fit(np.concatenate(rows), np.concatenate(target))
 
     def extract(self, htmls: list[str | None]) -> list[str]:
         """Main text of each page; empty for null, empty and textless pages."""
@@ -237,7 +245,7 @@ _MARK = "†"
 def _made_words(made: random.Random, n: int, mark: str) -> str:
     words = ["".join(made.choice(("ka", "lo", "mi", "ter", "un", "es", "a")) for _ in range(made.randint(1, 4)))
              + made.choice(("", "", "", "", "", ",", ".")) for _ in range(n)]
-    return " ".join(words) + mark + "."
+    return " ".join(words) + mark + ("." if n > 5 or made.random() < 0.7 else "")
 
 
 def _made_page(made: random.Random) -> str:
@@ -245,8 +253,8 @@ def _made_page(made: random.Random) -> str:
     def text(low, high, mark=""):
         return _made_words(made, made.randint(low, high), mark)
 
-    def links(n):
-        return "".join(f'<li><a href="/{i}">{text(1, 3)}</a></li>' for i in range(n))
+    def links(n, mark=""):
+        return "".join(f'<li><a href="/{i}">{text(1, 3, mark)}</a></li>' for i in range(n))
 
     def named(words):
         return made.choice(('class="{}"', 'id="{}"')).format(made.choice(words.split()))
@@ -257,6 +265,23 @@ def _made_page(made: random.Random) -> str:
                        + made.choice(("</p>", "", "<br>"))
                        for _ in range(made.randint(low, high)))
 
+    def table():
+        wide = made.randint(1, 5)
+        rows = ["".join(f"<{cell}>{made.choice((text(1, 4, _MARK), str(made.randint(0, 9999)) + _MARK))}</{cell}>"
+                        for _ in range(wide)) for cell in ("th", *["td"] * made.randint(1, 9))]
+        return "<table>" + "".join(f"<tr>{row}</tr>" for row in rows[made.random() < 0.3:]) + "</table>"
+
+    def insert():
+        """What stands between paragraphs of an article."""
+        return made.choice((
+            table, table,
+            lambda: f"<ul>{links(made.randint(1, 12), _MARK)}</ul>",
+            lambda: f"<p>{text(1, 9, _MARK)}</p><ol>{links(made.randint(1, 8), _MARK)}</ol>",
+            lambda: f"<dl><dt>{text(1, 3, _MARK)}</dt><dd>{text(1, 20, _MARK)}</dd></dl>",
+            lambda: f"<figure><img src=x><figcaption>{text(1, 15, _MARK)}</figcaption></figure>",
+            lambda: f"<pre>{text(1, 40, _MARK)}</pre>",
+            lambda: f"<p>{text(1, 9, _MARK)} <label>{text(1, 3, _MARK)}</label> {text(1, 9, _MARK)}</p>"))()
+
     def chrome():
         """Something that isn't main text, by tag or by attributes."""
         return made.choice((
@@ -273,6 +298,16 @@ def _made_page(made: random.Random) -> str:
                        for _ in range(made.randint(1, 5)))
         return f'<{(tag := made.choice(("section", "div")))} {named("comments discussion")}><h3>{text(1, 3)}</h3>{each}</{tag}>'
 
+    if made.random() < 0.12:
+        # A page that is little more than its text.
+        body = f"<h1>{text(1, 6, _MARK)}</h1>" * (made.random() < 0.3) + (
+            paragraphs(1, 2, made.choice((6, 40)), _MARK) if made.random() < 0.8 else insert())
+        body = made.choice(("{}", "<div>{}</div>", "<main>{}</main>", "<article>{}</article>")).format(body)
+        menu = f"<nav>{text(1, 2)}</nav>" if made.random() < 0.3 else f"<nav><a href=/>{text(1, 2)}</a></nav>"
+        around = made.choice((("", ""), ("", ""), (menu, ""), (menu, f"<footer>{text(1, 9)}</footer>"), ("", chrome()),
+                              (chrome(), f"<footer><p>{text(1, 9)}</p></footer>")))
+        return f"<html><body>{around[0]}{body}{around[1]}</body></html>"
+
     heading = f"<h1>{text(1, 12, _MARK)}</h1>"
     if made.random() < 0.2:
         heading = f"<header>{heading}</header>"
@@ -283,6 +318,8 @@ def _made_page(made: random.Random) -> str:
             f"<li>{text(1, 20, _MARK)}</li>" for _ in range(made.randint(1, 6))) + "</ul>"
     if made.random() < 0.2:
         body += f"<blockquote>{text(3, 40, _MARK)}</blockquote><table><tr><td>{text(1, 5, _MARK)}</td></tr></table>"
+    for _ in range(made.choice((0, 0, 1, 1, 2))):
+        body += insert() + paragraphs(0, 2, 60, _MARK)
     if made.random() < 0.4:
         body += chrome() + paragraphs(1, 3, 60, _MARK)
     inside = comments() if made.random() < 0.15 else ""

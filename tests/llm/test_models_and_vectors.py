@@ -79,6 +79,25 @@ def test_main_text_blocks_and_odd_pages(spark, extractor):
     assert main_text.extract_main_text(pages.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("inner, lines", [
+    ("<table><tr><th>Year</th><th>Sum</th></tr><tr><td>2020</td><td>17</td></tr></table>", ["Year", "Sum", "2020", "17"]),
+    ("<ul><li><a href=/1>First link</a></li><li><a href=/2>Second link</a></li></ul>", ["First link", "Second link"]),
+    ("<p>Press <label>Start</label> to go on.</p>", ["Press Start to go on."]),
+    ("<figure><img src=x><figcaption>A view.</figcaption></figure>", ["A view."]),
+    ("<form><label>Name</label><input><p>Fill this in.</p></form>", []),
+    ("<div class=advert><p>Buy more of it now.</p></div>", [])])
+def test_articles_stay_whole_without_what_surrounds_them(extractor, inner, lines):
+    part = " ".join(f"Sentence {i} of the article goes on, and on." for i in range(30))
+    page = (f"<html><body><nav><ul><li><a href=/>Home</a></li><li><a href=/b>Blog</a></li></ul></nav><article><h1>Title</h1>"
+            f"<p>{part}</p>{inner}<p>{part}</p></article><div class=comments><p>Nice post, thanks.</p></div><footer>Imprint</footer></body></html>")
+    assert extractor.extract([page]) == ["\n".join(["Title", part, *lines, part])]
+
+
+def test_short_pages_keep_their_text(extractor):
+    assert extractor.extract(["<p>Only a short note.</p>", "<html><body><div>Hello there.</div></body></html>"]) == [
+        "Only a short note.", "Hello there."]
+
+
 def test_language_of_held_out_documents(spark, data_root):
     docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
     held_out = F.col("doc_id") % 4 == 2
