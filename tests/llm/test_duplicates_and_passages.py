@@ -161,3 +161,29 @@ def test_repeats_of_short_whole_sentences_inside_a_cut_passage_go(docs):
     got = {r.doc_id: r for r in repeated_spans.remove_repeats(docs(rows)).collect()}
     assert got[0].text == rows[0][1] and got[1].text == rows[1][1].replace(whole, "") and got[1].removed == 4
     assert got[2].text == rows[2][1] and got[3].text == "丁戊己。卯辰巳。"
+
+
+def test_short_sentences_that_texts_share_by_chance_stay(docs):
+    made = random.Random(12)
+
+    def words(n):
+        return " ".join("".join(made.choice("abcdefgh") for _ in range(6)) for _ in range(n))
+    line = f"{words(12)}. {words(9)}.\n"
+    rows = [(i, f"{words(20)}. {line}{words(20)}. {line}{words(30)}.") for i in range(6)]
+    got = repeated_spans.remove_repeats(docs(rows)).collect()
+    assert {(r.doc_id, r.text, r.removed) for r in got} == {(i, text, 0) for i, text in rows}
+
+
+def test_spans_are_the_words_around_each_sentence():
+    text = "a b. " + " ".join(f"w{i}" for i in range(40)) + ". c d.\n\n e " + "f " * 24 + "g. h"
+    words, parts = text.split(), [s.split() for s in repeated_spans.sentences(text)]
+    want, start = set(), 0
+    for i, part in enumerate(parts):
+        end = start + len(part)
+        for a, b in ((start, max(end, start + 25)), (min(start, end - 25), end)):
+            if part and a >= 0 and b <= len(words):
+                want.add((xxhash.xxh3_64_intdigest(" ".join(words[a:b])) - (1 << 63), i, False))
+        start = end
+    assert set(repeated_spans.spans(text)) == want and len(want) > 4
+    # A very long text and one without a space are cut as a whole.
+    assert len(repeated_spans.spans("One two three. " * 100_000)) > 199_000 and repeated_spans.spans("x" * 10 ** 6) == []
