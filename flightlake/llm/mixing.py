@@ -1,11 +1,10 @@
 """Mixing the documents of several sources to target weights by Pareto order sampling.
 
-Each source has a target in words. Its documents are all expected to be taken the same
-number of times, target / source size, so documents of different sources have unequal
-inclusion probabilities. The whole part of that number is allocated to every document for
-certain; the rest is a probability p, and the documents are ranked by random odds over
-inclusion odds, (u / (1 - u)) / (p / (1 - p)), the first ones being taken until the source's
-target is met.
+Each source has a target in words, which is so many times its size. That is how often its documents
+are taken on average; longer ones are expected more often than shorter ones, as they hold more
+connected text. The whole part of what is expected of a document is allocated for certain. The
+rest is its inclusion probability p, and the source's documents are ranked by random odds over
+inclusion odds, (u / (1 - u)) / (p / (1 - p)), the first ones being taken until the target is met.
 """
 
 from __future__ import annotations
@@ -17,6 +16,8 @@ from flightlake.llm.store import written
 
 # A document is taken at most so many times.
 MAX_COPIES = 3
+# A document of so many words is halfway between the least and the most favoured ones.
+MIDDLE_SIZE = 400
 # The ranking of a source is summed up in so many steps before one step is looked at by row.
 RANK_STEPS = 8192
 
@@ -59,6 +60,20 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (1, 2, 3),
                                  ).alias("target"))
 
 
+def expected_copies(share: Column, size: Column, mean_favour: Column, max_copies: int = MAX_COPIES) -> Column:
+    """How often a document is taken on average, from 0 to ``max_copies``.
+
+    ``share`` is the source's target over its size, and ``mean_favour`` the mean of ``favour``
+    over the source's words, so the words expected of all its documents add up to the target.
+    """
+    return share + F.least(share, max_copies - share) * (favour(size) - mean_favour)
+
+
+def favour(size: Column) -> Column:
+    """From 0 for empty documents towards 1 for long ones."""
+    return size / (size + MIDDLE_SIZE)
+
+
 def mix(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), seed: int = 7,
         key: str = "doc_id", text: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per document: ``key``, ``keep``, source, size, source_size, target, copies and taken.
@@ -73,17 +88,25 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), seed: int = 7,
     sized = written(docs.select(key, *keep, "source", word_count(F.col(text)).alias("size")), "mix-sizes")
     targets = source_targets(sized, weights)
     share = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    means = sized.groupBy(F.col("source").alias("__favoured")).agg(
+        F.coalesce(F.try_divide(F.sum(favour(F.col("size")) * F.col("size")), F.sum("size")), F.lit(0.0)).alias("__favour"))
     bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(key), F.col("size")), 11)
     u = (bits.cast("double") + 0.5) / float(1 << 53)
     p = F.col("__p")
-    ranked = (sized.withColumnRenamed("source", "__source")
-              .join(targets, F.col("__source").eqNullSafe(F.col("source"))).drop("__source")
-              .withColumn("__whole", F.least(F.floor(share + 1e-12), F.lit(MAX_COPIES)))
-              .withColumn("__p", F.greatest(share - F.col("__whole"), F.lit(0.0)))
-              .withColumn("__rank", F.when(p > 1e-12, u / (1 - u) * (1 - p) / p))
+    expected = (sized.withColumnRenamed("source", "__source")
+                .join(targets, F.col("__source").eqNullSafe(F.col("source"))).drop("__source")
+                .join(means, F.col("source").eqNullSafe(F.col("__favoured"))).drop("__favoured")
+                .withColumn("__copies", expected_copies(share, F.col("size"), F.col("__favour")))
+                .withColumn("__whole", F.least(F.floor(F.col("__copies") + 1e-9), F.lit(MAX_COPIES))))
+    # What the certain copies leave of each source's target.
+    left = expected.groupBy(F.col("source").alias("__left")).agg(
+        (F.first("target") - F.sum(F.col("__whole") * F.col("size"))).alias("__wanted"))
+    ranked = (expected.join(left, F.col("source").eqNullSafe(F.col("__left"))).drop("__left")
+              .withColumn("__p", F.greatest(F.col("__copies") - F.col("__whole"), F.lit(0.0)))
+              .withColumn("__rank", F.when(p > 1e-9, u / (1 - u) * (1 - p) / p))
               # rank / (1 + rank) keeps the order and lies between 0 and 1.
               .withColumn("__step", F.floor(F.col("__rank") / (1 + F.col("__rank")) * RANK_STEPS)))
-    wanted = F.col("target") - F.col("__whole") * F.col("source_size")
+    wanted = F.col("__wanted")
 
     before = (Window.partitionBy("source").orderBy("__step")
               .rowsBetween(Window.unboundedPreceding, -1))

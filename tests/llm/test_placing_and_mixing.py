@@ -94,6 +94,24 @@ def test_targets_follow_the_repeated_sharing(spark, sizes):
     assert {r.source: r.target for r in got.collect()} == pytest.approx(_targets(sizes))
 
 
+def test_documents_are_taken_as_often_as_expected(docs):
+    table = docs([(i, "w " * (20 if i % 2 else 600), None, "a" if i < 400 else "b") for i in range(440)]).cache()
+    taken, seeds = Counter(), 12
+    for seed in range(seeds):
+        for r in mixing.mix(table, weights=(1, 1), seed=seed).collect():
+            taken[r.source, r.size] += r.copies
+    for source, documents, share in (("a", 200, None), ("b", 20, None)):
+        # Half of all words for each source, but no document more than three times.
+        words = documents * 620
+        share = min(3.0, 0.5 * 440 / 2 * 620 / words) if source == "b" else (220 * 620 - min(3 * 20 * 620, 0.5 * 220 * 620)) / words
+        favour = {size: size / (size + mixing.MIDDLE_SIZE) for size in (20, 600)}
+        mean = sum(size * f for size, f in favour.items()) / 620
+        for size, f in favour.items():
+            expected = share + min(share, 3 - share) * (f - mean)
+            assert taken[source, size] / documents / seeds == pytest.approx(expected, abs=0.06)
+    assert taken["a", 600] > 1.2 * taken["a", 20]
+
+
 def test_mix_meets_targets_with_few_copies(spark, docs):
     made = [(i, "w " * (1 + i * 7919 % 300), None, ["hot", "hot", "b", "c", None, ""][i % 6]) for i in range(6000)]
     made += [(9001, None, None, "b"), (9002, " ", None, "b")]
@@ -115,7 +133,8 @@ def test_mix_meets_targets_with_few_copies(spark, docs):
 def test_token_files_hold_every_text(spark, docs, small):
     from tokenizers import Tokenizer
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    odd = ["a   b\n\n\nc", "trail  ", "tab\t x \n y", "nul\0 z", "it's <|endoftext|>, o.k..", "é ü\xa0 ñ.x", "", None, "x" * 9000]
+    odd = ["a   b\n\n\nc", "trail  ", "tab\t x \n y", "nul\0 z", "it's <|endoftext|>, o.k..", "é ü\xa0 ñ.x", "I'll Don'T 'tis é'll 'é a'sb",
+           "10,5 €20 «¿qué?» – “so” it’s…", "ĳ ſ ǆ Ω 你好 ½ ²³ ª º µ", "\t\tx\r\ny \u2028z", "a\x01b \x7f \xad", "😀 ok",  "", None, "x" * 9000]
     rows = small + [(10_000 + i, t) for i, t in enumerate(odd)] + [(10_000, "again"), (None, "no key")]
     path = scratch_dir(spark, "tokens")
     token_files.write_tokens(docs(rows).repartition(5), path, file)
