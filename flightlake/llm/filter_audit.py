@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flightlake.llm.store import written
+
 FIELD_BYTES = 8
 # What a step does with a document, in the order of the fields.
 OUTCOMES = ("kept", "removed", "redundant", "unique_fails")
@@ -58,8 +60,10 @@ def count_failures(docs: DataFrame, labels: DataFrame, failures: dict[str, Colum
     named = labels.groupBy(F.col("doc_id").alias("__labelled")).agg(
         F.max((F.col("quality") == 1).cast("int")).alias("__good"), F.max((F.col("toxic") == 1).cast("int")).alias("__toxic"))
     group = ["part", "__mask", "__good", "__toxic"]
-    texts = (judged.join(named, F.col("__key") == F.col("__labelled"), "left").na.fill(0, ["__good", "__toxic"])
-             .groupBy("__text", *group).agg(F.count(F.lit(1)).alias("__n"), F.min("__place").alias("__place")))
+    # Stored, as texts are read and judged at some cost and both steps below need the result.
+    texts = written(judged.join(named, F.col("__key") == F.col("__labelled"), "left").na.fill(0, ["__good", "__toxic"])
+                    .groupBy("__text", *group).agg(F.count(F.lit(1)).alias("__n"), F.min("__place").alias("__place")),
+                    "filter-texts")
     first = texts.groupBy(F.col("__text").alias("__same")).agg(F.min("__place").alias("__first"))
     passing = F.when(F.col("__place") == F.col("__first"), 1).otherwise(0)
     split = F.inline(F.array(F.struct(F.col("__mask").alias("mask"), passing.alias("n")),
