@@ -188,9 +188,10 @@ def resample(docs: DataFrame, target: DataFrame, percent: int = 5, min_words: in
     name = F.concat(F.lit(f"{seed}:"), F.coalesce(F.col(key).cast("string"), F.lit("")))
     h = F.conv(F.substring(F.sha2(name, 256), 1, 8), 16, 10).cast("double")
     noise = F.floor(-1000 * F.ln(-F.ln((h + 0.5) / 4294967296.0)))
-    scored = (docs.select(key, weigh(F.col(text)).alias("__w")).select(key, "__w.*")
-              .withColumn("score", F.col("weight") + noise)
-              .withColumn("__out", F.col("n_words") < min_words))
+    # Stored, as sorting in ranges reads its input twice.
+    scored = written(docs.select(key, weigh(F.col(text)).alias("__w")).select(key, "__w.*")
+                     .withColumn("score", F.col("weight") + noise)
+                     .withColumn("__out", F.col("n_words") < min_words), "weights")
     ranked = in_order(scored, "__out", F.col("score").desc(), key)
     able = ranked.where(~F.col("__out")).count()
     return ranked.withColumn("rank", F.when(F.col("position") <= percent * able // 100, F.col("position"))).drop(
