@@ -23,8 +23,9 @@ from flightlake.llm.store import written
 
 # The codebooks are fitted on at most so many distinct vectors, chosen by hash.
 FIT_ROWS = 20_000
-# Entries and queries meet in blocks of about so many rows each.
+# Entries meet queries in blocks of about so many rows.
 BLOCK_ROWS = 4096
+QUERY_ROWS = 16_384
 
 
 def _halves(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -61,23 +62,35 @@ class MultiIndex:
         one, two = _halves(vectors)
         return _nearest(one, self.left) * len(self.right) + _nearest(two, self.right)
 
-    def visited(self, query: np.ndarray, wanted: float) -> list[int]:
-        """Cells in falling order of summed inner product until they hold ``wanted`` entries."""
+    def nearness(self, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Inner products of the query's halves with the centroids of each codebook."""
         one, two = (half[0] for half in _halves(query[None, :]))
-        left, right = self.left @ one, self.right @ two
-        by_left, by_right = np.argsort(-left), np.argsort(-right)
-        heap, seen, found, covered = [(-left[by_left[0]] - right[by_right[0]], 0, 0)], {(0, 0)}, [], 0
+        return self.left @ one, self.right @ two
+
+    def visited(self, query: np.ndarray, wanted: float) -> tuple[list[int], float]:
+        """Cells in falling order of summed inner product until they hold ``wanted`` entries.
+
+        The second value is the least sum among them, so the cells can be told by their sums.
+        """
+        left, right = self.nearness(query)
+        order = np.argsort(-right)
+        minus, columns, width = (-right[order]).tolist(), order.tolist(), len(right)
+        # Each left centroid waits with the best right one that it has not met yet.
+        heap = [(minus[0] - x, i, 0, -x) for i, x in enumerate(left.tolist())]
+        heapq.heapify(heap)
+        found, covered, last = [], 0, 0.0
         while heap and covered < wanted:
-            _, i, j = heapq.heappop(heap)
-            cell = int(by_left[i]) * len(right) + int(by_right[j])
+            last, i, j, own = heap[0]
+            cell = i * width + columns[j]
             if self.sizes[cell]:
                 found.append(cell)
                 covered += self.sizes[cell]
-            for a, b in ((i + 1, j), (i, j + 1)):
-                if a < len(left) and b < len(right) and (a, b) not in seen:
-                    seen.add((a, b))
-                    heapq.heappush(heap, (-left[by_left[a]] - right[by_right[b]], a, b))
-        return found
+            if j + 1 < width:
+                heapq.heapreplace(heap, (minus[j + 1] + own, i, j + 1, own))
+            else:
+                heapq.heappop(heap)
+        # Sums may differ in their last digits when they are worked out again.
+        return found, -last - 1e-9 * (np.abs(left).max() + np.abs(right).max())
 
 
 def _blocks(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -92,19 +105,23 @@ def _blocks(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return first, split
 
 
-def _best(n: int):
+def _best(index: MultiIndex, n: int):
     """For one block of entries and one of queries: each query's best ``n`` ids in the cells it visits."""
+    codes = MultiIndex(index.left, index.right)
+
     def search(entries: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         rows = []
         if len(entries) and len(queries):
-            index = np.stack(entries["vector"].to_numpy()).astype(float)
+            stored = np.stack(entries["vector"].to_numpy()).astype(float)
             cell, ids = entries["cell"].to_numpy(), entries["ids"].to_numpy()
             first = np.array([i[0] for i in ids])
-            for a, b, vector, visited in queries[["h1", "h2", "vector", "visited"]].itertuples(index=False):
-                near = np.flatnonzero(np.isin(cell, visited))
+            row, column = np.divmod(cell, len(codes.right))
+            for a, b, vector, reach in queries[["h1", "h2", "vector", "reach"]].itertuples(index=False):
+                left, right = codes.nearness(np.asarray(vector, float))
+                near = np.flatnonzero(left[row] + right[column] >= reach)
                 if not len(near):
                     continue
-                score = index[near] @ np.asarray(vector, float)
+                score = stored[near] @ np.asarray(vector, float)
                 if len(near) > n:  # keep ties with the n-th score
                     keep = score >= np.partition(score, -n)[-n]
                     near, score = near[keep], score[keep]
@@ -118,8 +135,8 @@ def _best(n: int):
     return search
 
 
-def nearest_neighbours(vectors: DataFrame, is_query, top: int = 20, codes: int = 16,
-                       coverage: float = 0.65, least: int = 2000, key: str = "vec_id",
+def nearest_neighbours(vectors: DataFrame, is_query, top: int = 20, codes: int = 128,
+                       coverage: float = 0.45, least: int = 2000, key: str = "vec_id",
                        vector: str = "embedding") -> DataFrame:
     """(query_id, rank, vec_id, score): the ``top`` rows found nearest to each query row.
 
@@ -164,27 +181,29 @@ def nearest_neighbours(vectors: DataFrame, is_query, top: int = 20, codes: int =
     index.sizes, (first, split) = sizes, _blocks(sizes)
     wanted = max(coverage * sizes.sum(), least)
 
-    @F.pandas_udf("visited array<int>, blocks array<long>")
+    @F.pandas_udf("reach double, blocks array<long>")
     def route(batch: pd.Series) -> pd.DataFrame:
         visited = [index.visited(np.asarray(q), wanted) for q in batch]
-        blocks = [sorted({b for c in cells for b in range(first[c], first[c] + split[c])}) for cells in visited]
-        return pd.DataFrame({"visited": visited, "blocks": blocks})
+        blocks = [sorted({b for c in cells for b in range(first[c], first[c] + split[c])}) for cells, _ in visited]
+        return pd.DataFrame({"reach": [reach for _, reach in visited], "blocks": blocks})
 
     asking = usable.where("asks").select("id", "h1", "h2")
     searched = celled.join(asking.select("h1", "h2").distinct(), ["h1", "h2"], "left_semi")
-    parts = max(1, -(-asking.count() // BLOCK_ROWS))
+    parts = max(1, -(-asking.count() // QUERY_ROWS))
     queries = (searched.withColumn("__r", route(v))
-               .select(*[F.col(c).alias(c) for c in ("h1", "h2", "vector")], "__r.visited",
+               .select(*[F.col(c).alias(c) for c in ("h1", "h2", "vector")], "__r.reach",
                        F.explode("__r.blocks").alias("block"))
                .withColumn("part", F.pmod("h1", F.lit(parts))))
-    firsts, splits = (F.array(*[F.lit(int(x)) for x in a]) for a in (first, split))
-    at = F.col("cell") + 1
-    indexed = (celled.withColumn("block", F.element_at(firsts, at).cast("long")
-                                 + F.pmod("h2", F.element_at(splits, at)))
+
+    @F.pandas_udf("long")
+    def block_of(cells: pd.Series, spread: pd.Series) -> pd.Series:
+        return pd.Series(first[cells] + spread % split[cells])
+
+    indexed = (celled.withColumn("block", block_of("cell", "h2"))
                .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))))
                .select("block", "part", "cell", "ids", v.alias("vector")))
     found = (indexed.groupBy("block", "part").cogroup(queries.groupBy("block", "part"))
-             .applyInPandas(_best(top + 1), "h1 long, h2 long, scores array<double>, near array<long>"))
+             .applyInPandas(_best(index, top + 1), "h1 long, h2 long, scores array<double>, near array<long>"))
     pair = F.transform(F.arrays_zip("scores", "near"),
                        lambda x: F.struct((-x["scores"]).alias("minus"), x["near"].alias("id")))
     # One short list per block and query.
