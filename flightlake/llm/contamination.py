@@ -11,6 +11,7 @@ of symbols shorter than the shortest phrase can't hold one and aren't indexed.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,7 +23,7 @@ from flightlake.llm.store import Shared
 
 WINDOW = 13
 # Benchmark text of so many bytes is broadcast at a time; a larger benchmark takes more passes.
-PASS_BYTES = 32_000_000
+PASS_BYTES = 16_000_000
 # A shard's index holds about so many words.
 SHARD_WORDS = 2_000_000
 # One suffix position in so many is kept.
@@ -104,18 +105,18 @@ class PhraseIndex:
         self.kept_before = np.cumsum(self.kept) - self.kept
         self.positions = order[self.kept]
 
-    def find(self, phrases: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(phrase number, position) of all places of the phrases, rows padded with 0 at the end."""
-        low, high = np.zeros(len(phrases), np.int64), np.full(len(phrases), self.first[-1])
-        live = np.arange(len(phrases))
-        for back in range(1, phrases.shape[1] + 1):
+    def find(self, source: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(phrase number, position) of all places of the phrases, which are stretches of ``source``."""
+        low, high = np.zeros(len(starts), np.int64), np.full(len(starts), self.first[-1])
+        live = np.arange(len(starts))
+        for back in range(1, int(lengths.max(initial=0)) + 1):
             live = live[(lengths[live] >= back) & (low[live] < high[live])]
-            symbol = phrases[live, lengths[live] - back]
+            symbol = source[starts[live] + lengths[live] - back]
             low[live] = self.first[symbol] + self.tree.rank(symbol, low[live])
             high[live] = self.first[symbol] + self.tree.rank(symbol, high[live])
             # Finished phrases leave the loop with their range; the others go on.
         count = np.maximum(high - low, 0)
-        phrase = np.repeat(np.arange(len(phrases)), count)
+        phrase = np.repeat(np.arange(len(starts)), count)
         row = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + np.repeat(low, count)
         place, steps = np.full(len(row), -1), np.zeros(len(row), np.int64)
         walking = np.arange(len(row))
@@ -133,34 +134,49 @@ class PhraseIndex:
 
 @dataclass
 class Phrases:
-    """Distinct windows of benchmark items as symbols, and the items each belongs to."""
+    """Distinct windows of benchmark items, and the items each belongs to.
+
+    ``source`` holds the items' words as symbols, one item after the other, and a phrase is a
+    start and a length in it. The owners of phrase p are ``owners[owner_start[p]:owner_start[p + 1]]``.
+    """
 
     symbols: dict[bytes, int]
-    rows: np.ndarray
+    source: np.ndarray
+    starts: np.ndarray
     lengths: np.ndarray
     owner_start: np.ndarray
     owners: np.ndarray
 
     @classmethod
-    def of(cls, items: list[tuple[int, str | None]], window: int = WINDOW) -> Phrases:
+    def of(cls, items: Iterable[tuple[int, str | None]], window: int = WINDOW) -> Phrases:
         """Every run of ``window`` words; an item of fewer words, but not none, is one phrase."""
         symbols: dict[bytes, int] = {}
-        found: dict[tuple, set] = {}
+        texts, keys = [np.zeros(0, np.int32)], []
         for item, text in items:
-            ids = [symbols.setdefault(w, len(symbols) + 1) for w in words_of(text)]
-            for start in range(max(len(ids) - window + 1, min(len(ids), 1))):
-                found.setdefault(tuple(ids[start:start + window]), set()).add(item)
-        rows = np.zeros((len(found), window), np.int64)
-        for k, phrase in enumerate(found):
-            rows[k, :len(phrase)] = phrase
-        owners = [sorted(o) for o in found.values()]
-        return cls(symbols, rows, np.array([len(p) for p in found], np.int64),
-                   np.cumsum([0, *map(len, owners)]), np.array([i for o in owners for i in o], np.int64))
+            words = words_of(text)
+            texts.append(np.fromiter((symbols.setdefault(w, len(symbols) + 1) for w in words), np.int32, len(words)))
+            keys.append(item)
+        source, sizes = np.concatenate(texts), np.array([len(t) for t in texts[1:]], np.int64)
+        windows = np.maximum(sizes - window + 1, np.minimum(sizes, 1))
+        owner = np.repeat(np.arange(len(sizes)), windows)
+        starts = np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows - np.cumsum(sizes) + sizes, windows)
+        lengths = np.minimum(sizes, window)[owner]
+        # Number the distinct windows, one word longer in each step; 0 stands behind a short item.
+        number = np.zeros(len(starts), np.int64)
+        for k in range(int(lengths.max(initial=0))):
+            word = np.where(k < lengths, source[np.minimum(starts + k, len(source) - 1)], 0)
+            number = np.unique(number * (len(symbols) + 1) + word, return_inverse=True)[1]
+        _, example = np.unique(number, return_index=True)
+        known, place = np.unique(np.array(keys, np.int64), return_inverse=True)
+        pairs = np.unique(number * max(len(known), 1) + place[owner])
+        phrase, item = np.divmod(pairs, max(len(known), 1))
+        return cls(symbols, source, starts[example], lengths[example],
+                   np.searchsorted(phrase, np.arange(len(example) + 1)), known[item])
 
     def search(self, words: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(phrase, document, word) of each place in a shard; ``words`` are documents as symbols."""
         nothing = (np.zeros(0, np.int64),) * 3
-        if not len(self.rows) or not words:
+        if not len(self.starts) or not words:
             return nothing
         text = np.concatenate([np.append(w, 0) for w in words])
         edge = np.flatnonzero(np.diff(np.concatenate([[0], text != 0, [0]])))
@@ -172,7 +188,8 @@ class Phrases:
         # Each kept stretch with the separator after it.
         size = ends - starts + 1
         source = np.arange(size.sum()) + np.repeat(starts - np.cumsum(size) + size, size)
-        phrase, place = PhraseIndex(text[source], len(self.symbols)).find(self.rows, self.lengths)
+        phrase, place = PhraseIndex(text[source], len(self.symbols)).find(
+            self.source, self.starts, self.lengths)
         first_word = np.cumsum([0, *(len(w) + 1 for w in words)])
         at = source[place]
         document = np.searchsorted(first_word, at, "right") - 1
@@ -246,7 +263,7 @@ def find_items(docs: DataFrame, items: DataFrame, window: int = WINDOW, text: st
     for number in range(passes):
         part = usable.where(F.pmod(F.xxhash64("id"), F.lit(passes)) == number)
         phrases = Shared(
-            spark, Phrases.of([(r["id"], r["text"]) for r in part.toLocalIterator()], window))
+            spark, Phrases.of(((r["id"], r["text"]) for r in part.toLocalIterator()), window))
         found = found.withColumn("__found", searcher(phrases)(F.col(text), F.struct(*[
             F.col(f"__found.{n}") for n in names])))
     return found.withColumns({n: F.col(f"__found.{n}") for n in ("n_words", "n_hit", *names)}).drop("__found")
