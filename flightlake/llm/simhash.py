@@ -129,29 +129,46 @@ def _forest(size: int, pairs: np.ndarray) -> np.ndarray:
         root = following
 
 
+def _whole_tries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows sorted by trie, in tables of whole tries that end once they hold ``TRIE_ROWS`` rows."""
+    held, rows = [], 0
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        held.append(batch)
+        rows += batch.num_rows
+        if rows < TRIE_ROWS or held[0]["trie"][0] == batch["trie"][-1]:
+            continue
+        # The last trie may go on in the next batch.
+        table = pa.Table.from_batches(held)
+        trie = table["trie"].to_numpy()
+        whole = int(np.searchsorted(trie, trie[-1]))
+        yield table.slice(0, whole)
+        held, rows = table.slice(whole).to_batches(), table.num_rows - whole
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def _join_tries(allowed: int, quarter: int):
-    """For a partition of whole tries: links that connect each fingerprint to its near ones."""
+    """For rows sorted by trie: links that connect each fingerprint to its near ones."""
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = [b for b in batches if b.num_rows]
-        if not batches:
-            return
-        table = pa.Table.from_batches(batches)
-        turned = table["turned"].to_numpy().view(np.uint64)
-        trie, turn = table["trie"].to_numpy(), table["turn"].to_numpy()
-        order = np.lexsort((turned, trie))
-        turned, trie, turn = turned[order], trie[order], turn[order]
-        starts = np.flatnonzero(np.append(True, trie[1:] != trie[:-1]))
-        ends = np.append(starts[1:], len(trie))
-        big = ends - starts > 1
-        nodes = np.column_stack([starts, ends, starts, ends, np.zeros_like(starts)])[big]
-        pairs = _linked(turned, nodes, quarter, allowed)
-        root = _forest(len(turned), pairs)
-        linked = np.flatnonzero(root != np.arange(len(root)))
-        # Turn the bits back to get the fingerprints.
-        turn = turn.astype(np.uint64)
-        prints = np.where(turn == 0, turned, (turned >> turn) | (turned << ((np.uint64(BITS) - turn) % np.uint64(BITS))))
-        yield pa.RecordBatch.from_arrays([pa.array(prints[linked].view(np.int64)),
-                                          pa.array(prints[root[linked]].view(np.int64))], ["a", "b"])
+        for table in _whole_tries(batches):
+            turned = table["turned"].to_numpy().view(np.uint64)
+            trie, turn = table["trie"].to_numpy(), table["turn"].to_numpy()
+            order = np.lexsort((turned, trie))
+            turned, trie, turn = turned[order], trie[order], turn[order]
+            starts = np.flatnonzero(np.append(True, trie[1:] != trie[:-1]))
+            ends = np.append(starts[1:], len(trie))
+            big = ends - starts > 1
+            nodes = np.column_stack([starts, ends, starts, ends, np.zeros_like(starts)])[big]
+            root = _forest(len(turned), _linked(turned, nodes, quarter, allowed))
+            linked = np.flatnonzero(root != np.arange(len(root)))
+            # Turn the bits back to get the fingerprints.
+            turn = turn.astype(np.uint64)
+            back = (turned >> turn) | (turned << ((np.uint64(BITS) - turn) % np.uint64(BITS)))
+            prints = np.where(turn == 0, turned, back)
+            yield pa.RecordBatch.from_arrays([pa.array(prints[linked].view(np.int64)),
+                                              pa.array(prints[root[linked]].view(np.int64))], ["a", "b"])
     return join
 
 
@@ -182,7 +199,8 @@ def near_links(prints: DataFrame, bits: int = 3) -> DataFrame:
               .withColumn("pair", F.when(F.col("large"), F.least(part, other) * 256 + F.greatest(part, other))
                           .otherwise(F.lit(-1))))
     tries = parted.select("turned", "turn", F.xxhash64("turn", "head", "pair").alias("trie"))
-    return (tries.repartition("trie").mapInArrow(_join_tries(bits, quarter), "a long, b long").distinct())
+    return (tries.repartition("trie").sortWithinPartitions("trie")
+            .mapInArrow(_join_tries(bits, quarter), "a long, b long").distinct())
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, bits: int = 3, key: str = "doc_id",
