@@ -2,7 +2,7 @@
 
 A text is a bag of hashed character n-grams of its words. Their embeddings are averaged and
 fed to a linear softmax, both trained by stochastic gradient descent in numpy on a bounded
-sample of labelled documents. Scores are calibrated by a temperature fitted on documents
+sample of labelled documents, whose subwords are counted on the executors. Scores are calibrated by a temperature fitted on documents
 that the training leaves out, and predictions below a calibrated score are marked rejected.
 """
 
@@ -50,6 +50,17 @@ def _subwords(text: str) -> np.ndarray:
     return np.concatenate(grams) if grams else np.zeros(0, np.uint32)
 
 
+def count_subwords(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct subwords of the whole text and how often each occurs."""
+    if len(text or "") < BUCKETS:
+        return np.unique(_subwords(text or "").astype(np.uint16), return_counts=True)
+    total = np.zeros(BUCKETS, np.int64)
+    for start in range(0, len(text), _PIECE):
+        total += np.bincount(_subwords(text[start:start + _PIECE]), minlength=BUCKETS)
+    found = np.flatnonzero(total)
+    return found, total[found]
+
+
 def _softmax(scores: np.ndarray) -> np.ndarray:
     raised = np.exp(scores - scores.max(-1, keepdims=True))
     return raised / raised.sum(-1, keepdims=True)
@@ -66,9 +77,9 @@ class LanguageModel:
     least_score: float = 0.0
 
     @classmethod
-    def train(cls, texts: list[str], labels: list[str], dimensions: int = 16, epochs: int = 6,
+    def train(cls, bags: list[tuple[np.ndarray, np.ndarray]], labels: list[str], dimensions: int = 16, epochs: int = 6,
               rate: float = 0.5, wrong_kept: float = 0.02, seed: int = 0) -> LanguageModel:
-        """Fit on four fifths of the texts, calibrate temperature and rejection on the rest.
+        """Fit on four fifths of the counted texts, calibrate temperature and rejection on the rest.
 
         The rejection score is the highest that at most ``wrong_kept`` of the rightly
         predicted calibration texts fall below, and never above one half.
@@ -78,8 +89,7 @@ class LanguageModel:
             return cls(names, np.zeros((BUCKETS, len(names)), np.float32), np.zeros(len(names)))
         rng = np.random.default_rng(seed)
         target = np.searchsorted(names, labels)
-        bags = [np.unique(_subwords(t), return_counts=True) for t in texts]
-        order = rng.permutation(len(texts))
+        order = rng.permutation(len(bags))
         held, fitted = order[:len(order) // 5], order[len(order) // 5:]
         embed = rng.uniform(-1, 1, (BUCKETS, dimensions)) / dimensions
         out, bias = np.zeros((dimensions, len(names))), np.zeros(len(names))
@@ -99,7 +109,7 @@ class LanguageModel:
                 # Averaging shrinks each subword's gradient; the factor makes up for it.
                 embed[grams] -= step * np.minimum(share * len(grams), 4.0) * back
         model = cls(names, (embed @ out).astype(np.float32), bias)
-        raw = np.array([model._scores(texts[i]) for i in held]).reshape(-1, len(names))
+        raw = np.array([model._scores(*bags[i]) for i in held]).reshape(-1, len(names))
         if len(raw):
             truth = target[held]
             losses = {t: -np.log(_softmax(raw / t)[np.arange(len(raw)), truth] + 1e-12).mean()
@@ -111,32 +121,24 @@ class LanguageModel:
                 model.least_score = float(min(0.5, np.quantile(right, wrong_kept)))
         return model
 
-    def _scores(self, text: str) -> np.ndarray:
-        total, count = np.zeros(len(self.languages)), 0
-        for start in range(0, len(text), _PIECE):
-            grams = _subwords(text[start:start + _PIECE])
-            if len(grams) > BUCKETS // 4:
-                total += np.bincount(grams, minlength=BUCKETS) @ self.table
-            else:
-                total += self.table[grams].sum(0, dtype=np.float64)
-            count += len(grams)
-        return total / max(count, 1) + self.bias
+    def _scores(self, grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        return counts @ self.table[grams] / max(counts.sum(), 1) + self.bias
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """Language and calibrated score; ``und`` with score 0 for null or without letters."""
         if not text or not any(map(str.isalpha, text)) or not self.languages:
             return UNKNOWN, 0.0
-        score = _softmax(self._scores(text) / self.temperature)
+        score = _softmax(self._scores(*count_subwords(text)) / self.temperature)
         return self.languages[int(score.argmax())], float(score.max())
 
 
-def train_language_model(docs: DataFrame, usable: Column, rows: int = 4000, chars: int = 20_000,
+def train_language_model(docs: DataFrame, usable: Column, rows: int = 4000,
                          key: str = "doc_id") -> LanguageModel:
     """Train on a bounded sample of the documents that meet ``usable`` and have a language.
 
     At most ``rows`` documents are fetched, chosen by a hash of ``key``, about an equal
-    share per language as far as there are so many; of each, the middle ``chars`` characters are used.
-    Both bounds hold for training only. Without any labelled document the model knows no language.
+    share per language as far as there are so many. Their whole texts are counted where they lie,
+    and at most ``BUCKETS`` counts a document are fetched. The bound holds for training only. Without any labelled document the model knows no language.
     """
     known = docs.where(usable & F.col("lang").isNotNull())
     counts = {r["lang"]: r["count"] for r in
@@ -147,11 +149,18 @@ def train_language_model(docs: DataFrame, usable: Column, rows: int = 4000, char
     shares = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, rows / len(counts) / n)])
     drawn = F.shiftrightunsigned(F.xxhash64(key), 11) / float(1 << 53)
     chosen = known.where(drawn < F.element_at(shares, F.col("lang")))
-    start = F.greatest(F.lit(1), ((F.length("text") - chars) / 2).cast("int"))
-    sample = (chosen.where(F.length("text") > 0)
-              .select(key, "lang", F.substring("text", start, F.lit(chars)).alias("text"))
-              .orderBy(F.xxhash64(key), key, "lang", "text").limit(rows).collect())
-    return LanguageModel.train([r["text"] for r in sample], [r["lang"] for r in sample])
+
+    @F.pandas_udf("grams binary, counts binary")
+    def counted(texts: pd.Series) -> pd.DataFrame:
+        bags = [count_subwords(t) for t in texts]
+        return pd.DataFrame({"grams": [g.astype("<u2").tobytes() for g, _ in bags],
+                             "counts": [c.astype("<u4").tobytes() for _, c in bags]})
+
+    sample = (chosen.where(F.length("text") > 0).select(key, "lang", counted("text").alias("__bag"))
+              .select(key, "lang", "__bag.*").orderBy(F.xxhash64(key), key, "lang", "grams", "counts")
+              .limit(rows).collect())
+    bags = [(np.frombuffer(r["grams"], "<u2"), np.frombuffer(r["counts"], "<u4")) for r in sample]
+    return LanguageModel.train(bags, [r["lang"] for r in sample])
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
