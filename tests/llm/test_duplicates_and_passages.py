@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import functions as F
 
@@ -187,3 +188,12 @@ def test_spans_are_the_words_around_each_sentence():
     assert set(repeated_spans.spans(text)) == want and len(want) > 4
     # A very long text and one without a space are cut as a whole.
     assert len(repeated_spans.spans("One two three. " * 100_000)) > 199_000 and repeated_spans.spans("x" * 10 ** 6) == []
+
+
+def test_tries_stay_whole_between_batches(monkeypatch):
+    monkeypatch.setattr(simhash, "TRIE_ROWS", 10)
+    tries = np.sort(np.random.default_rng(3).integers(0, 12, 100).tolist() + [5] * 40)
+    batches = [pa.RecordBatch.from_arrays([pa.array(part)], ["trie"]) for part in np.split(tries, [0, 3, 30, 31, 60, 90])]
+    tables = [t["trie"].to_pylist() for t in simhash._whole_tries(iter(batches))]
+    assert sum(tables, []) == tries.tolist() and len(tables) > 3
+    assert all(a[-1] != b[0] for a, b in zip(tables, tables[1:]))

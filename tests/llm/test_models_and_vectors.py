@@ -117,3 +117,11 @@ def test_language_of_odd_texts(spark, docs):
     assert got == [(1, "und", True), (2, "und", True), (3, "und", True), (4, "en", True), (4, "en", True), (5, "de", True)]
     nothing = language_id.train_language_model(docs([]), F.lit(True))
     assert language_id.identify(odd, nothing).where("lang_pred != 'und'").count() == 0
+
+
+def test_subwords_of_whole_texts_are_counted():
+    once = "Der Hund läuft. " * 100
+    for times in (1, 50):  # short texts and long ones are counted in different ways
+        grams, counts = language_id.count_subwords(once * times)
+        want = np.unique(language_id._subwords(once * times), return_counts=True)
+        assert (grams == want[0]).all() and (counts == want[1]).all()
