@@ -1,21 +1,17 @@
 """Airline performance kept current while flight records and their corrections land.
 
-The stream keeps the winning report of each record in its state. When a better one lands, it
+The stream logs the winning report of each record in each batch. When a better one lands, it
 takes back what the old one added and adds the new one, so a correction changes two groups
-at most and no flight is read again. Files may land in any order.
+at most. Files may land in any order.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from flightlake.functions import CANCELLED_STATUS, FLOWN_STATUS
-from flightlake.plans.flight_tables import HISTORY_COLUMNS
+from flightlake.plans.flight_tables import HISTORY_COLUMNS, latest_reports
 from flightlake.sources.lake import existing_table
 from flightlake.streaming.flights import ANY_AGE, run_until_caught_up
 from flightlake.tables import DELIVERY_SCHEMA
@@ -25,37 +21,32 @@ LATE_MICROS = 15 * 60_000_000
 ORDER = ["arrived_at", "source_file", *[c for c in HISTORY_COLUMNS if c not in ("record_id", "arrived_at", "source_file")]]
 GROUP = ["yearmonth", "airline_icao"]
 MEASURES = ["flights", "flown", "cancelled", "timed", "late", "delay"]
-# Stands for a missing number; below every number that occurs.
-_NONE = -(1 << 63)
-_TEXTS = {"source_file", "airline_icao", "flight_number", "origin_icao", "dest_icao", "status", "justification_code"}
-
-
-def _comparable(column: str) -> Column:
-    """A value that is never NULL and keeps the order, NULL being the lowest."""
-    if column in _TEXTS:
-        return F.coalesce(F.concat(F.lit("="), column), F.lit("")).alias(column)
-    number = F.col(column) if column == "yearmonth" else F.unix_micros(column)
-    return F.coalesce(number.cast("long"), F.lit(_NONE)).alias(column)
-
-
-def _added(report: tuple, sign: int) -> tuple:
-    """What one report adds to the figures of its group, or takes back."""
-    row = dict(zip(ORDER, report))
-    flown = row["status"] == "=" + FLOWN_STATUS
-    timed = flown and _NONE not in (row["scheduled_departure"], row["actual_departure"])
-    delay = row["actual_departure"] - row["scheduled_departure"] if timed else 0
-    counts = (1, flown, row["status"] == "=" + CANCELLED_STATUS, timed, timed and delay >= LATE_MICROS, delay)
-    return (row["yearmonth"], row["airline_icao"], *(sign * int(n) for n in counts))
 
 
-def _follow(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Changes of the figures when reports of one record land; none if the known report still wins."""
-    known = tuple(state.get) if state.exists else None
-    best = max([report for batch in batches for report in batch[ORDER].itertuples(index=False, name=None)])
-    if known is None or best > known:
-        state.update(best)
-        changes = [_added(best, 1)] + ([_added(known, -1)] if known else [])
-        yield pd.DataFrame(changes, columns=[*GROUP, *MEASURES])
+def _figures(reports: DataFrame) -> DataFrame:
+    """Sums per month and airline; a report with ``sign`` -1 takes back what it once added."""
+    flown = F.col("status") == FLOWN_STATUS
+    delay = F.when(flown, F.unix_micros("actual_departure") - F.unix_micros("scheduled_departure"))
+    added = {"flights": F.lit(True), "flown": flown, "cancelled": F.col("status") == CANCELLED_STATUS,
+             "timed": delay.isNotNull(), "late": delay >= LATE_MICROS}
+    return reports.groupBy(*GROUP).agg(
+        *[F.sum(F.when(counts, F.col("sign")).otherwise(0)).alias(name) for name, counts in added.items()],
+        F.sum(F.coalesce(delay, F.lit(0)) * F.col("sign")).alias("delay"))
+
+
+def _changes(reports: DataFrame, batch_id: int) -> DataFrame:
+    """What a batch changes in the figures, from the logged reports up to it."""
+    landed, earlier = reports.where(F.col("batch_id") == batch_id), reports.where(F.col("batch_id") < batch_id)
+    report = F.struct(*ORDER)
+    # Of the earlier reports only those of records that landed again matter.
+    known = earlier.join(landed.select("record_id"), "record_id", "left_semi")
+    winners = (landed.select("record_id", report.alias("new"), F.lit(None).cast(landed.select(report).schema[0].dataType).alias("old"))
+               .unionByName(known.select("record_id", report.alias("new"), report.alias("old")))
+               .groupBy("record_id").agg(F.max("new").alias("new"), F.max("old").alias("old"))
+               .where(~F.col("new").eqNullSafe(F.col("old"))))
+    signed = F.array(F.struct(F.col("new").alias("report"), F.lit(1).alias("sign")),
+                     F.struct(F.col("old").alias("report"), F.lit(-1).alias("sign")))
+    return _figures(winners.select(F.inline(signed)).where(F.col("report").isNotNull()).select("report.*", "sign"))
 
 
 def stream_airline_performance(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str,
@@ -64,26 +55,25 @@ def stream_airline_performance(spark: SparkSession, landing_dir: str, out_dir: s
 
     After each batch the current figures are written whole to a folder of their own, from
     those of the batch before and the changes, so a batch that runs again writes the same.
+    The log of winning reports is kept beside them, in ``<out>_reports``.
     Returns the figures of the newest batch; groups that corrections emptied have no row.
     """
-    reports = (spark.readStream.schema(DELIVERY_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-               .option("maxFileAge", ANY_AGE).parquet(landing_dir)
-               .select("record_id", *[_comparable(c) for c in ORDER]))
-    kept = ", ".join(f"{c} {'string' if c in _TEXTS else 'long'}" for c in ORDER)
-    figures = "yearmonth long, airline_icao string, " + ", ".join(f"{m} long" for m in MEASURES)
-    changes = reports.groupBy("record_id").applyInPandasWithState(
-        _follow, figures, kept, "update", GroupStateTimeout.NoTimeout)
+    landed = (spark.readStream.schema(DELIVERY_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+              .option("maxFileAge", ANY_AGE).parquet(landing_dir))
+    log = f"{out_dir.rstrip('/')}_reports"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
+        latest_reports(batch).write.mode("overwrite").parquet(f"{log}/batch_id={batch_id}")
+        figures = _changes(batch.sparkSession.read.parquet(log), batch_id)
         before = existing_table(batch.sparkSession, out_dir)
         if before is not None:
             earlier = before.where(F.col("batch_id") < batch_id)
             newest = earlier.agg(F.max("batch_id")).first()[0]
-            batch = batch.unionByName(earlier.where(F.col("batch_id") == F.lit(newest)).drop("batch_id"))
-        (batch.groupBy(*GROUP).agg(*[F.sum(m).alias(m) for m in MEASURES])
+            figures = figures.unionByName(earlier.where(F.col("batch_id") == F.lit(newest)).drop("batch_id"))
+        (figures.groupBy(*GROUP).agg(*[F.sum(m).alias(m) for m in MEASURES])
          .write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}"))
 
-    run_until_caught_up(changes.writeStream.outputMode("update").foreachBatch(publish), checkpoint)
+    run_until_caught_up(landed.writeStream.foreachBatch(publish), checkpoint)
     return current_performance(spark, out_dir)
 
 
@@ -95,9 +85,7 @@ def current_performance(spark: SparkSession, out_dir: str) -> DataFrame:
                                          "cancelled long, timed long, late long, average_delay double")
     newest = figures.agg(F.max("batch_id")).first()[0]
     return figures.where((F.col("batch_id") == F.lit(newest)) & (F.col("flights") > 0)).select(
-        F.nullif("yearmonth", F.lit(_NONE)).cast("int").alias("yearmonth"),
-        F.when(F.col("airline_icao") != "", F.substring("airline_icao", 2, 1 << 30)).alias("airline_icao"), *MEASURES[:-1],
-        F.when(F.col("timed") > 0, F.col("delay") / F.col("timed") / 60_000_000).alias("average_delay"))
+        *GROUP, *MEASURES[:-1], F.when(F.col("timed") > 0, F.col("delay") / F.col("timed") / 60_000_000).alias("average_delay"))
 
 
 # Reference statement for DuckDB over the deliveries.

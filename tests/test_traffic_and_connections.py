@@ -5,9 +5,11 @@ import itertools
 import math
 import os
 import random
+import time
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from flightlake import jobs
 from flightlake.operators import connections, counts, delays, flights as fl, graph, traffic
@@ -203,3 +205,18 @@ def test_corrections_take_back_what_records_added(spark, reports, scratch):
     assert land("a") == {"X": (1, 1, 0, 1, 1, 20.0), None: (1, 1, 0, 1, 0, -5.0), "Y": (1, 1, 0, 1, 0, 5.0)}
     final = {"X": (2, 1, 1, 1, 1, 20.0), None: (1, 1, 0, 1, 0, -5.0)}
     assert land("bc") == final and land("ad") == final and land("") == final
+
+
+def test_many_records_are_followed_in_bounded_time(spark, scratch):
+    # Made-up records, every tenth of which comes again with a cancellation.
+    rows = spark.range(100_000).select(F.expr("id AS record_id"), F.lit(202201).alias("yearmonth"))
+    first = rows.withColumns({"source_file": F.lit("a"), "arrived_at": F.lit(at(1, 1)), "status": F.lit("REALIZADO")})
+    again = rows.where("record_id % 10 = 0").withColumns(
+        {"source_file": F.lit("b"), "arrived_at": F.lit(at(1, 2)), "status": F.lit("CANCELADO")})
+    for reports in (first, again):
+        reports.coalesce(1).write.mode("append").parquet(scratch + "/landing")
+    began = time.monotonic()
+    got = performance.stream_airline_performance(spark, scratch + "/landing", scratch + "/out", scratch + "/progress",
+                                                 files_per_batch=1)
+    assert [tuple(r) for r in got.collect()] == [(202201, None, 100_000, 90_000, 10_000, 0, 0, None)]
+    assert time.monotonic() - began < 60
