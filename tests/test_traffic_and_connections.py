@@ -220,3 +220,13 @@ def test_many_records_are_followed_in_bounded_time(spark, scratch):
                                                  files_per_batch=1)
     assert [tuple(r) for r in got.collect()] == [(202201, None, 100_000, 90_000, 10_000, 0, 0, None)]
     assert time.monotonic() - began < 60
+
+
+def test_passing_flights_are_gathered_by_month_before_they_are_written(flights, scratch):
+    rows = flights([{"flight_number": str(n + 1), "origin_icao": "A", "dest_icao": "B", "yearmonth": 202201 + n % 2}
+                    for n in range(400)])
+    rows.repartition(8).write.parquet(scratch + "/tables/flight_records.parquet")
+    spark = rows.sparkSession
+    assert jobs.validate_flight_records(spark, scratch + "/tables", scratch + "/out").count() == 0
+    passing = spark.read.parquet(scratch + "/out/passing")
+    assert passing.count() == 400 and len(passing.inputFiles()) == 2
