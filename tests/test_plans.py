@@ -52,3 +52,10 @@ def test_the_leading_airline_view_reads_the_flights_once(spark, sf001):
 def test_routes_by_count_is_ordered(spark, sf001):
     flights = [r.flights for r in jobs.routes_by_count(spark, sf001).collect()]
     assert flights == sorted(flights, reverse=True)
+
+
+def test_deduplication_bounds_what_a_task_sorts_and_combines_copies_before_gathering_them(spark, sf001):
+    plan = plan_of(jobs.dedupe_flight_records(spark, sf001))
+    steps = re.findall(r"REBALANCE_PARTITIONS_BY_COL|ENSURE_REQUIREMENTS|(?:partial_)?min(?=\(struct)", plan)
+    # From the result down to the scan.
+    assert steps == ["min", "ENSURE_REQUIREMENTS", "partial_min", "REBALANCE_PARTITIONS_BY_COL"]
